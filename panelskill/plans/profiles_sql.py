@@ -105,3 +105,16 @@ SELECT x.Cluster, CAST(x.k + 1 AS INTEGER) AS i, x.x,
 FROM x JOIN s ON x.Cluster IS NOT DISTINCT FROM s.Cluster
 GROUP BY x.Cluster, x.k, x.x, x.n, x.bw
 """
+
+SKILL_MAP_SQL = f"""
+WITH s AS ({SKILL_SCORECARD_SQL}),
+b AS (SELECT replace(replace(upper(coalesce(NAME_En, 'NA') || '_' || coalesce(VARNAME, 'NA') || '_' ||
+                               coalesce(ENGTYPE, 'NA')), ' ', '_'), 'CITY_CITY', 'CITY') AS fcode_map, geometry
+      FROM district_boundaries),
+j AS (SELECT coalesce(b.fcode_map, s.fcode_map) AS fcode_map, b.geometry, s.cor_obs_pred
+      FROM b FULL JOIN s ON b.fcode_map = s.fcode_map),
+m AS (SELECT min(cor_obs_pred) AS lo, max(cor_obs_pred) AS hi FROM j)
+SELECT fcode_map, geometry, cor_obs_pred,
+       CASE WHEN hi <> lo THEN (cor_obs_pred - lo) / (hi - lo) END AS fill
+FROM j, m
+"""

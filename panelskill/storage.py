@@ -9,6 +9,7 @@ setting, so later jobs of the same session find it.
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 import uuid
@@ -39,9 +40,15 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), *parts])
 
 
+def run_folder_name() -> str:
+    """A fresh version name; names sort by creation time (UTC), so the newest sorts last."""
+    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"run-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
 def new_run_dir(spark: SparkSession, *parts: str) -> str:
     """A folder no earlier run used: each run writes its own version, never over another."""
-    return job_dir(spark, *parts, f"run-{uuid.uuid4().hex}")
+    return job_dir(spark, *parts, run_folder_name())
 
 
 def is_local_path(path: str) -> bool:
