@@ -13,11 +13,10 @@ are cut into contiguous, evenly sized segments instead:
    with a window partitioned by (key, partition): every window group is at most
    one range partition.
 3. Only the first ``max(lags)`` rows of a segment look back across a segment
-   edge.  Segment sizes give global positions to the segment heads and tails
-   (both at most ``max(lags)`` rows per segment), and a join of heads to tails
-   on position supplies those lags.  The segment table has at most
-   (#keys + #partitions - 1) rows, since each partition is one contiguous key
-   range.
+   edge.  The first and last ``max(lags)`` rows of every segment (at most
+   2*max(lags) per segment, and a district has at most one segment per
+   partition) are numbered by a window per district ordered by segment, which
+   supplies those lags without any join.
 
 The result feeds pairwise aggregates (correlations, regressions): it holds one
 row per input row with in-segment lags, plus one extra row per crossed edge and
@@ -70,7 +69,7 @@ def lagged_pair_rows(
     ordering: list[Column] = [F.col(c).asc_nulls_last() for c in [*keys, *order]]
 
     # 1. contiguous, balanced slices of every series.  An explicit partition
-    #    count keeps the slices fixed between the branches that read them.
+    #    count keeps the slices fixed: adaptive execution does not merge them.
     tagged = (
         df.select(*_unique([*keys, *order, value, *carry]))
         .repartitionByRange(n, *ordering)
@@ -93,36 +92,29 @@ def lagged_pair_rows(
         *[F.lag(value, k).over(seg).alias(lag_name(value, k)) for k in lags],
     )
 
-    # 3. global positions of segment edges.
-    segments = local.where(F.col("_i") == 1).select(*keys, "_part", "_n")
-    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = segments.select(
-        *keys, "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")
+    # 3. edge rows: the first and last max(lags) rows of each segment, each once.
+    #    Ordered by (partition, index) within a district they are contiguous
+    #    wherever a segment head looks back, so a lag over the edge rows alone
+    #    gives the head rows their true lags.  At most 2*max(lags) rows per
+    #    segment, so the window per district stays small even for a hot one.
+    edges = local.where((F.col("_i") <= maxk) | (F.col("_i") > F.col("_n") - maxk))
+    across = Window.partitionBy(*keys).orderBy("_part", "_i")
+    fixed = edges.select(
+        *keys, *carry, "_i",
+        *[F.lag(value, k).over(across).alias(f"_edge_lag{k}") for k in lags],
     )
-    edges = (
-        local.where((F.col("_i") <= maxk) | (F.col("_i") > F.col("_n") - maxk))
-        .join(offsets, [*keys, "_part"])
-        .withColumn("_pos", F.col("_off") + F.col("_i"))
-    )
-    heads = edges.where(F.col("_i") <= maxk).select(*keys, *carry, "_i", "_pos")
-    tails = edges.where(F.col("_i") > F.col("_n") - maxk).select(*keys, F.col(value).alias("_lagged"), "_pos")
-
     out_cols = [*keys, value, *carry, *lag_cols]
     main = local.select(*out_cols)
-    for k in lags:
-        shifted = tails.withColumn("_pos", F.col("_pos") + F.lit(k))
-        fix = heads.where(F.col("_i") <= k).join(shifted, [*keys, "_pos"])
-        cols = []
-        for c in out_cols:
-            if c in keys:
-                cols.append(F.col(c))
-            elif c == lag_name(value, k):
-                cols.append(F.col("_lagged").alias(c))
-            elif c == value or c in lag_cols:
-                cols.append(F.lit(None).cast(df.schema[value].dataType).alias(c))
-            else:
-                cols.append(F.col(c))
-        main = main.unionByName(fix.select(*cols))
+    # One extra row per segment head whose lag crosses the edge; a lag the head
+    # already has inside its segment stays NULL here so no pair counts twice.
+    null = F.lit(None).cast(df.schema[value].dataType)
+    fix = fixed.where(F.col("_i") <= maxk).select(
+        *keys,
+        null.alias(value),
+        *carry,
+        *[F.when(F.col("_i") <= k, F.col(f"_edge_lag{k}")).alias(lag_name(value, k)) for k in lags],
+    )
+    main = main.unionByName(fix)
     return main
 
 
