@@ -3,7 +3,7 @@
 A lag "k rows earlier within a district, in a given order" is a window
 function partitioned by the district.  That puts a whole district in one task,
 and one district may hold a large share of all forecast rows.  Here the series
-are cut into contiguous, evenly sized segments instead:
+are cut into contiguous, evenly sized segments instead, in one linear plan:
 
 1. Range-partition on (key, order...) and sort within partitions.  The range
    bounds are sampled over the whole composite key, so a hot district is split
@@ -12,17 +12,18 @@ are cut into contiguous, evenly sized segments instead:
 2. Number rows inside each (key, partition) segment and take the lags there,
    with a window partitioned by (key, partition): every window group is at most
    one range partition.
-3. Only the first ``max(lags)`` rows of a segment look back across a segment
-   edge.  The first and last ``max(lags)`` rows of every segment (at most
-   2*max(lags) per segment, and a district has at most one segment per
-   partition) are numbered by a window per district ordered by segment, which
-   supplies those lags without any join.
-
-The result feeds pairwise aggregates (correlations, regressions): it holds one
-row per input row with in-segment lags, plus one extra row per crossed edge and
-lag carrying the head row's values, the lag value, and NULL in ``value`` and
-the other lag columns.  Aggregates that skip pairs with a NULL side see every
-lag pair exactly once.
+3. Aggregate per key.  Pairs inside segments feed Spark's mergeable co-moment
+   aggregates (partial aggregation, so a hot key is pre-reduced per task).
+   Only the first ``max(lags)`` rows of a segment look back across a segment
+   edge; the first and last ``max(lags)`` rows of every segment travel to the
+   key's aggregate as a small array (at most 2*max(lags) per segment, and a key
+   has at most one segment per partition).  Sorted by (segment, index) those
+   edge rows are contiguous wherever a head looks back, so the crossing pairs
+   are read off the array and their co-moments are merged exactly with the
+   in-segment ones.
+
+The data is shuffled by range once and by segment once, and nothing is
+computed twice, so the range bounds are sampled once per query.
 """
 
 from __future__ import annotations
@@ -45,33 +46,83 @@ def lag_name(value: str, k: int) -> str:
     return f"{value}_lag{k}"
 
 
-def lagged_pair_rows(
+def _pair_moments(x: str, y: str) -> dict[str, Column]:
+    """Count, means and co-moments over rows where both columns are non-NULL."""
+    cx, cy = F.col(x), F.col(y)
+    return {
+        "n": F.regr_count(cy, cx),
+        "mx": F.regr_avgx(cy, cx),
+        "my": F.regr_avgy(cy, cx),
+        "sxx": F.regr_sxx(cy, cx),
+        "syy": F.regr_syy(cy, cx),
+        "sxy": F.regr_sxy(cy, cx),
+    }
+
+
+def _array_moments(pairs: Column) -> Column:
+    """Moments of an array of (x, y) structs with both non-NULL, two-pass."""
+    n = F.size(pairs).cast("long")
+    nd = n.cast("double")
+    mx = F.aggregate(pairs, F.lit(0.0), lambda a, p: a + p["x"]) / nd
+    my = F.aggregate(pairs, F.lit(0.0), lambda a, p: a + p["y"]) / nd
+    return F.struct(
+        n.alias("n"), mx.alias("mx"), my.alias("my"),
+        F.aggregate(pairs, F.lit(0.0), lambda a, p: a + (p["x"] - mx) * (p["x"] - mx)).alias("sxx"),
+        F.aggregate(pairs, F.lit(0.0), lambda a, p: a + (p["y"] - my) * (p["y"] - my)).alias("syy"),
+        F.aggregate(pairs, F.lit(0.0), lambda a, p: a + (p["x"] - mx) * (p["y"] - my)).alias("sxy"),
+    )
+
+
+def _merged_pearson(a: Column, b: Column) -> Column:
+    """Pearson correlation of the union of two pair sets given their moments.
+
+    Co-moments add with the between-set term d_x d_y n_a n_b / n, which is
+    exact; NULL for fewer than two pairs or a constant side.
+    """
+    na, nb = F.coalesce(a["n"], F.lit(0)).cast("double"), b["n"].cast("double")
+    n = na + nb
+    dx = b["mx"] - a["mx"]
+    dy = b["my"] - a["my"]
+    w = F.try_divide(na * nb, n)
+
+    def merged(fa: str, fb: str, d1: Column, d2: Column) -> Column:
+        return (F.when(na == 0, b[fb]).when(nb == 0, a[fa])
+                .otherwise(a[fa] + b[fb] + d1 * d2 * w))
+
+    sxx = merged("sxx", "sxx", dx, dx)
+    syy = merged("syy", "syy", dy, dy)
+    sxy = merged("sxy", "sxy", dx, dy)
+    r = sxy / F.sqrt(sxx * syy)
+    return F.when((n >= 2) & (sxx > 0) & (syy > 0), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+
+
+def lagged_correlations(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     value: str,
+    carry: str,
     lags: Sequence[int] = (1, 2),
-    carry: Sequence[str] = (),
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """Rows for pairwise statistics of ``carry`` columns against lags of ``value``.
+    """Per ``keys`` group: Pearson correlation of ``carry`` with ``value`` in the same row
+    (``r0``) and with ``value`` k rows earlier (``r{k}``), over complete pairs.
 
-    Lags count rows of each ``keys`` group in ``order`` (ascending, NULLs last);
-    rows equal in every order column are interchangeable copies.
+    Lags count rows of each group in ``order`` (ascending, NULLs last); rows
+    equal in every order column must be interchangeable, so ``order`` should
+    include ``value`` and ``carry``.
     """
-    keys, order, carry = list(keys), list(order), list(carry)
-    if value in carry or value in keys:
-        raise ValueError("the lagged column cannot also be a key or a carried column")
+    keys, order = list(keys), list(order)
     lags = sorted(set(int(k) for k in lags))
     maxk = lags[-1]
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordering: list[Column] = [F.col(c).asc_nulls_last() for c in [*keys, *order]]
 
-    # 1. contiguous, balanced slices of every series.  An explicit partition
-    #    count keeps the slices fixed: adaptive execution does not merge them.
+    # 1. contiguous, balanced slices of every series (an explicit partition
+    #    count, so adaptive execution keeps the slices as cut).
     tagged = (
-        df.select(*_unique([*keys, *order, value, *carry]))
+        df.select(*_unique([*keys, *order, value, carry]))
         .repartitionByRange(n, *ordering)
         .sortWithinPartitions(*ordering)
         .withColumn("_part", F.spark_partition_id())
@@ -81,41 +132,49 @@ def lagged_pair_rows(
     # 2. in-segment numbering and lags; each window group is one slice.
     seg = Window.partitionBy(*keys, "_part").orderBy("_rid")
     seg_all = seg.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    lag_cols = [lag_name(value, k) for k in lags]
     local = tagged.select(
-        *keys,
-        value,
-        *carry,
-        "_part",
+        *keys, value, carry, "_part",
         F.row_number().over(seg).alias("_i"),
         F.count(F.lit(1)).over(seg_all).alias("_n"),
         *[F.lag(value, k).over(seg).alias(lag_name(value, k)) for k in lags],
     )
-
-    # 3. edge rows: the first and last max(lags) rows of each segment, each once.
-    #    Ordered by (partition, index) within a district they are contiguous
-    #    wherever a segment head looks back, so a lag over the edge rows alone
-    #    gives the head rows their true lags.  At most 2*max(lags) rows per
-    #    segment, so the window per district stays small even for a hot one.
-    edges = local.where((F.col("_i") <= maxk) | (F.col("_i") > F.col("_n") - maxk))
-    across = Window.partitionBy(*keys).orderBy("_part", "_i")
-    fixed = edges.select(
-        *keys, *carry, "_i",
-        *[F.lag(value, k).over(across).alias(f"_edge_lag{k}") for k in lags],
-    )
-    out_cols = [*keys, value, *carry, *lag_cols]
-    main = local.select(*out_cols)
-    # One extra row per segment head whose lag crosses the edge; a lag the head
-    # already has inside its segment stays NULL here so no pair counts twice.
-    null = F.lit(None).cast(df.schema[value].dataType)
-    fix = fixed.where(F.col("_i") <= maxk).select(
-        *keys,
-        null.alias(value),
-        *carry,
-        *[F.when(F.col("_i") <= k, F.col(f"_edge_lag{k}")).alias(lag_name(value, k)) for k in lags],
+    is_edge = (F.col("_i") <= maxk) | (F.col("_i") > F.col("_n") - maxk)
+    rows = local.withColumn(
+        "_edge", F.when(is_edge, F.struct(F.col("_part").alias("p"), F.col("_i").alias("i"),
+                                          F.col(value).alias("v"), F.col(carry).alias("c")))
     )
-    main = main.unionByName(fix)
-    return main
+
+    # 3. one aggregation per key: in-segment moments plus the edge rows.
+    aggs = [F.struct(*[c.alias(k) for k, c in _pair_moments(value, carry).items()]).alias("_m0")]
+    for k in lags:
+        aggs.append(F.struct(*[c.alias(m) for m, c in _pair_moments(lag_name(value, k), carry).items()])
+                    .alias(f"_m{k}"))
+    aggs.append(F.sort_array(F.collect_list("_edge")).alias("_edges"))
+    per_key = rows.groupBy(*keys).agg(*aggs)
+
+    out = [*keys, F.col("_m0")["n"].alias("_n0")]
+    r0 = _pearson_from(F.col("_m0"))
+    out.append(r0.alias("r0"))
+    for k in lags:
+        e = F.col("_edges")
+        # pairs whose lag crosses a segment edge: head rows (index <= k) paired
+        # with the edge row k places earlier in the sorted edge array.
+        crossing = F.filter(
+            F.transform(
+                F.sequence(F.lit(k), F.size(e) - 1),
+                lambda j: F.when(e[j]["i"] <= k, F.struct(e[j - k]["v"].alias("x"), e[j]["c"].alias("y"))),
+            ),
+            lambda p: p.isNotNull() & p["x"].isNotNull() & p["y"].isNotNull(),
+        )
+        crossing = F.when(F.size(e) > k, crossing).otherwise(
+            F.array().cast("array<struct<x:double,y:double>>"))
+        out.append(_merged_pearson(F.col(f"_m{k}"), _array_moments(crossing)).alias(f"r{k}"))
+    return per_key.select(*out).drop("_n0")
+
+
+def _pearson_from(m: Column) -> Column:
+    r = m["sxy"] / F.sqrt(m["sxx"] * m["syy"])
+    return F.when((m["n"] >= 2) & (m["sxx"] > 0) & (m["syy"] > 0), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
 
 
 def global_row_number(

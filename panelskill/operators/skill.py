@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelskill.functions import pearson, truth_flag
-from panelskill.operators.sequence import lag_name, lagged_pair_rows
+from panelskill.functions import truth_flag
+from panelskill.operators.sequence import lagged_correlations
 
 HORIZON_3M = "3 months"
 OBS = "obs_dengue_cases"
@@ -33,11 +33,12 @@ def horizon_rows(forecasts: DataFrame, horizon: str = HORIZON_3M) -> DataFrame:
 def score_series(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Correlations of observed with predicted, at lags 0, 1 and 2, per ``keys`` group."""
     keys = list(keys)
-    pairs = lagged_pair_rows(rows, keys=keys, order=SKILL_ORDER, value=OBS, lags=(1, 2), carry=(PRED,))
-    scored = pairs.groupBy(*keys).agg(
-        pearson(OBS, PRED).alias("cor_obs_pred"),
-        pearson(lag_name(OBS, 1), PRED).alias("cor_obs_pred_lag1"),
-        pearson(lag_name(OBS, 2), PRED).alias("cor_obs_pred_lag2"),
+    corr = lagged_correlations(rows, keys=keys, order=SKILL_ORDER, value=OBS, carry=PRED, lags=(1, 2))
+    scored = corr.select(
+        *keys,
+        F.col("r0").alias("cor_obs_pred"),
+        F.col("r1").alias("cor_obs_pred_lag1"),
+        F.col("r2").alias("cor_obs_pred_lag2"),
     )
     c = F.col("cor_obs_pred")
     return scored.withColumn(

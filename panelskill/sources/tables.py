@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelskill.functions import (
     boundary_map_key,
@@ -37,6 +38,24 @@ HISTORY_COVARIATES = (
 )
 
 
+# Stored forecast rows, as they land from the forecast files.
+FORECAST_SCHEMA = T.StructType([
+    T.StructField("source_file", T.StringType()),
+    T.StructField("loaded_at", T.TimestampNTZType()),
+    T.StructField("fcode", T.StringType()),
+    T.StructField("Forecast_horizon", T.StringType()),
+    T.StructField("pred_date", T.DateType()),
+    T.StructField("pred_cases", T.DoubleType()),
+    T.StructField("obs_dengue_cases", T.DoubleType()),
+])
+# Raw lines of forecast CSV files.
+FORECAST_LINE_SCHEMA = T.StructType([
+    T.StructField("file_path", T.StringType()),
+    T.StructField("line_no", T.IntegerType()),
+    T.StructField("line", T.StringType()),
+])
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from panelskill.operators.seasonal import fit_seasonal_poisson
-from panelskill.operators.sequence import global_row_number, lagged_pair_rows
+from panelskill.operators.sequence import global_row_number
 from panelskill.operators.skill import score_series
 
 
@@ -58,12 +58,8 @@ def test_skew_safe_lags_equal_plain_window_lags(spark):
     brute = brute.sort_values(["fcode", "pred_date", "source_file", "pred_cases", "obs_dengue_cases"],
                               na_position="last")
     brute_lag1_pairs = int(brute.groupby("fcode")["obs_dengue_cases"].shift(1).notna().sum())
+    assert brute_lag1_pairs > 0
     for parts in (1, 3, 17, 64):
-        pairs = lagged_pair_rows(df, ["fcode"], ["pred_date", "source_file", "pred_cases", "obs_dengue_cases"],
-                                 "obs_dengue_cases", (1, 2), ("pred_cases",), num_partitions=parts)
-        # every lag pair is seen exactly once: one lag-1 row per row that has a predecessor
-        n1 = pairs.where(F.col("obs_dengue_cases_lag1").isNotNull()).count()
-        assert n1 == brute_lag1_pairs
         spark.conf.set("spark.sql.shuffle.partitions", str(parts))
         try:
             got = {r["fcode"]: (r["cor_obs_pred"], r["cor_obs_pred_lag1"], r["cor_obs_pred_lag2"])
