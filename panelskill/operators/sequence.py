@@ -59,14 +59,21 @@ def _pair_moments(x: str, y: str) -> dict[str, Column]:
     }
 
 
-def _array_moments(pairs: Column) -> Column:
-    """Moments of an array of (x, y) structs with both non-NULL, two-pass."""
-    n = F.size(pairs).cast("long")
-    nd = n.cast("double")
-    mx = F.aggregate(pairs, F.lit(0.0), lambda a, p: a + p["x"]) / nd
-    my = F.aggregate(pairs, F.lit(0.0), lambda a, p: a + p["y"]) / nd
+def _array_means(pairs: Column) -> Column:
+    """Count and means of an array of (x, y) structs."""
+    nd = F.size(pairs).cast("double")
     return F.struct(
-        n.alias("n"), mx.alias("mx"), my.alias("my"),
+        F.size(pairs).cast("long").alias("n"),
+        F.try_divide(F.aggregate(pairs, F.lit(0.0), lambda a, p: a + p["x"]), nd).alias("mx"),
+        F.try_divide(F.aggregate(pairs, F.lit(0.0), lambda a, p: a + p["y"]), nd).alias("my"),
+    )
+
+
+def _array_moments(pairs: Column, means: Column) -> Column:
+    """Second pass: co-moments about the means computed by ``_array_means``."""
+    mx, my = means["mx"], means["my"]
+    return F.struct(
+        means["n"].alias("n"), mx.alias("mx"), my.alias("my"),
         F.aggregate(pairs, F.lit(0.0), lambda a, p: a + (p["x"] - mx) * (p["x"] - mx)).alias("sxx"),
         F.aggregate(pairs, F.lit(0.0), lambda a, p: a + (p["y"] - my) * (p["y"] - my)).alias("syy"),
         F.aggregate(pairs, F.lit(0.0), lambda a, p: a + (p["x"] - mx) * (p["y"] - my)).alias("sxy"),
@@ -152,24 +159,28 @@ def lagged_correlations(
     aggs.append(F.sort_array(F.collect_list("_edge")).alias("_edges"))
     per_key = rows.groupBy(*keys).agg(*aggs)
 
-    out = [*keys, F.col("_m0")["n"].alias("_n0")]
-    r0 = _pearson_from(F.col("_m0"))
-    out.append(r0.alias("r0"))
+    # Each step below reads the previous step's columns, so no large
+    # expression is repeated inside another.
+    e = F.col("_edges")
+    crossing = {}
     for k in lags:
-        e = F.col("_edges")
         # pairs whose lag crosses a segment edge: head rows (index <= k) paired
         # with the edge row k places earlier in the sorted edge array.
-        crossing = F.filter(
+        pairs = F.filter(
             F.transform(
-                F.sequence(F.lit(k), F.size(e) - 1),
-                lambda j: F.when(e[j]["i"] <= k, F.struct(e[j - k]["v"].alias("x"), e[j]["c"].alias("y"))),
+                F.sequence(F.lit(k), F.greatest(F.size(e) - 1, F.lit(k))),
+                lambda j: F.when((j < F.size(e)) & (e[j]["i"] <= k),
+                                 F.struct(e[j - k]["v"].alias("x"), e[j]["c"].alias("y"))),
             ),
             lambda p: p.isNotNull() & p["x"].isNotNull() & p["y"].isNotNull(),
         )
-        crossing = F.when(F.size(e) > k, crossing).otherwise(
-            F.array().cast("array<struct<x:double,y:double>>"))
-        out.append(_merged_pearson(F.col(f"_m{k}"), _array_moments(crossing)).alias(f"r{k}"))
-    return per_key.select(*out).drop("_n0")
+        crossing[f"_x{k}"] = pairs
+    step = per_key.withColumns(crossing).drop("_edges")
+    step = step.withColumns({f"_b{k}": _array_means(F.col(f"_x{k}")) for k in lags})
+    step = step.withColumns({f"_c{k}": _array_moments(F.col(f"_x{k}"), F.col(f"_b{k}")) for k in lags})
+    out = [*keys, _pearson_from(F.col("_m0")).alias("r0")]
+    out += [_merged_pearson(F.col(f"_m{k}"), F.col(f"_c{k}")).alias(f"r{k}") for k in lags]
+    return step.select(*out)
 
 
 def _pearson_from(m: Column) -> Column:
