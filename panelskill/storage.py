@@ -62,3 +62,34 @@ def local_path(path: str) -> str:
 def ensure_local_dir(path: str) -> None:
     if is_local_path(path):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per session).
+
+    Jobs that run Python per group need the package on every executor.  When
+    it was not submitted with ``--py-files``, it is zipped into the shared
+    work folder and added to the session, which distributes it.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = job_dir(spark, "code", run_folder_name())
+    if not is_local_path(target):
+        raise ValueError("ship the package with --py-files when the shared folder is not a local path")
+    ensure_local_dir(local_path(target))
+    archive = os.path.join(local_path(target), "panelskill.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
