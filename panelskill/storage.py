@@ -68,21 +68,21 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (once per session).
+    """Make this package importable in Python workers (once per session, local mode).
 
-    Jobs that run Python per group need the package on every executor.  When
-    it was not submitted with ``--py-files``, it is zipped into the shared
-    work folder and added to the session, which distributes it.
+    Jobs that run Python per group need the package on every executor.  On a
+    cluster it is submitted with ``--py-files``; in local mode (tests, a
+    laptop) it is zipped into the session's work folder and added here.
     """
     app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not spark.sparkContext.master.startswith("local"):
         return
     import zipfile
 
     package_dir = os.path.dirname(os.path.abspath(__file__))
     target = job_dir(spark, "code", run_folder_name())
     if not is_local_path(target):
-        raise ValueError("ship the package with --py-files when the shared folder is not a local path")
+        return
     ensure_local_dir(local_path(target))
     archive = os.path.join(local_path(target), "panelskill.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
