@@ -33,6 +33,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelskill.storage import checkpointed
+
 
 def _unique(cols: Sequence[str]) -> list[str]:
     seen: list[str] = []
@@ -193,25 +195,91 @@ def global_row_number(
 ) -> DataFrame:
     """Number all rows 1..n in ``ordering`` without moving them to one task.
 
-    A window with no partition would gather every row in a single task.  Instead
-    the rows are range-partitioned and sorted, each partition is counted, and a
-    partition's offset is the count of the partitions before it.  The count
-    table has one row per partition, so broadcasting it is bounded by the
-    partition count.  ``ordering`` should be total (break ties with a key) for
-    the numbers to be repeatable.
+    A window with no partition would gather every row in a single task; this
+    is the running row count of one group (no keys) over range slices.
+    ``ordering`` should be total (break ties with a key) for the numbers to be
+    repeatable.
+    """
+    numbered = running_totals(df, [], ordering, {name: F.lit(1)}, num_partitions)
+    return numbered.withColumn(name, F.col(name).cast("long"))
+
+
+def running_totals(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    totals: dict[str, Column],
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Per ``keys`` group: inclusive running sums of ``totals`` in ``order``, as new columns.
+
+    ``F.lit(1)`` gives the row number within the group.  A window partitioned
+    by the group would sort a whole group in one task; here every group is cut
+    into contiguous range slices instead:
+
+    1. range-partition and sort on (keys, order), so a hot group spans many
+       partitions and each partition holds one slice of it;
+    2. running sums inside each slice (a window over one slice);
+    3. a slice's offset is the total of the same group's earlier slices, read
+       from a per-slice table of at most (groups + partitions) rows.
+
+    The sliced table feeds both the in-slice sums and the per-slice table, so
+    it is written once (reliable checkpoint): a recomputation could sample
+    other range bounds and cut different slices.
+
+    Rows tied on every ``order`` column are numbered in an arbitrary order, so
+    ``order`` should separate rows whose numbers matter.  NULL keys form their
+    own group.  ``order`` takes column names (ascending, NULLs last) or sort
+    expressions; with no ``keys`` the whole table is one group.
     """
+    keys, order = list(keys), list(order)
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        df.repartitionByRange(n, *ordering)
+    ordering = [F.col(c).asc_nulls_last() for c in keys]
+    ordering += [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order]
+    names = list(totals)
+    tagged = checkpointed(
+        df.withColumns({f"_v_{name}": c for name, c in totals.items()})
+        .repartitionByRange(n, *ordering)
         .sortWithinPartitions(*ordering)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_rid", F.monotonically_increasing_id())
     )
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_min"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", "_min", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    numbered = ranged.join(F.broadcast(offsets), "_part").withColumn(
-        name, (F.col("_off") + F.col("_rid") - F.col("_min") + 1).cast("long")
+    in_slice = Window.partitionBy(*keys, "_part").orderBy("_rid").rowsBetween(Window.unboundedPreceding, 0)
+    local = tagged.withColumns({f"_r_{name}": F.sum(f"_v_{name}").over(in_slice) for name in names})
+
+    sums = tagged.groupBy(*keys, "_part").agg(*[F.sum(f"_v_{name}").alias(f"_s_{name}") for name in names])
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_part").alias("_k_part"),
+        *[F.coalesce(F.sum(f"_s_{name}").over(earlier), F.lit(0)).alias(f"_o_{name}") for name in names],
+    )
+    cond = [local[k].eqNullSafe(offsets[f"_k_{k}"]) for k in keys] + [local["_part"] == offsets["_k_part"]]
+    joined = local.join(offsets, cond)
+    out = joined.withColumns({name: F.col(f"_o_{name}") + F.col(f"_r_{name}") for name in names})
+    helper = [c for c in out.columns if c.startswith(("_v_", "_r_", "_o_", "_k_"))]
+    return out.drop("_part", "_rid", *helper)
+
+
+def strict_running_sum(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    name: str,
+    where: Column | None = None,
+) -> DataFrame:
+    """Per group, running sum of ``value`` in ``order`` over rows where ``where`` holds.
+
+    Strict: NULL from the first counted NULL value on, as a cumulative sum of
+    a series with a gap is undefined from the gap on.
+    """
+    include = F.coalesce(where, F.lit(False)) if where is not None else F.lit(True)
+    v = F.col(value)
+    total, nulls = f"_sum_{name}", f"_nulls_{name}"
+    summed = running_totals(
+        df, keys, order,
+        {total: F.when(include, F.coalesce(v.cast("double"), F.lit(0.0))).otherwise(F.lit(0.0)),
+         nulls: F.when(include & v.isNull(), 1).otherwise(0)},
     )
-    return numbered.drop("_part", "_rid", "_min", "_off")
+    return summed.withColumn(name, F.when(F.col(nulls) == 0, F.col(total))).drop(total, nulls)

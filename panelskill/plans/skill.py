@@ -14,7 +14,7 @@ from panelskill.operators.skill import (
     horizon_rows,
     skill_by_horizon_table,
 )
-from panelskill.operators.sequence import global_row_number
+from panelskill.operators.sequence import running_totals
 from panelskill.sources.tables import load_forecasts
 
 SERIES_COLUMNS = ("fcode", "pred_date", OBS, PRED)
@@ -70,16 +70,19 @@ def forecast_rows_with_skill(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_skill(skill: DataFrame) -> DataFrame:
     """Positions by skill, best first, NULL last, ties by key; never shared.
 
-    Both rankings are distributed row numbers over a range-partitioned sort,
-    so no single task holds every district.
+    Both rankings are running counts over one range-partitioned sort (all
+    districts, and those passing the lag test), so no single task holds every
+    district and the skill table is read once.
     """
     order = [F.col("cor_obs_pred").desc_nulls_last(), F.col("fcode").asc()]
-    ranked = global_row_number(skill, order, "rank_all")
-    flagged = global_row_number(
-        skill.where(F.col("unlagged_better") == 1).select("fcode", "cor_obs_pred"), order, "rank_unlagged"
-    ).select("fcode", "rank_unlagged")
-    return ranked.join(flagged, "fcode", "left").select(
-        "fcode", "cor_obs_pred", "unlagged_better", "rank_all", "rank_unlagged"
+    flagged = F.coalesce(F.col("unlagged_better") == 1, F.lit(False))
+    counted = running_totals(
+        skill.select("fcode", "cor_obs_pred", "unlagged_better"), [], order,
+        {"rank_all": F.lit(1), "rank_unlagged": F.when(flagged, 1).otherwise(0)},
+    )
+    return counted.select(
+        "fcode", "cor_obs_pred", "unlagged_better", F.col("rank_all").cast("long").alias("rank_all"),
+        F.when(flagged, F.col("rank_unlagged").cast("long")).alias("rank_unlagged"),
     )
 
 

@@ -14,7 +14,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -35,6 +35,22 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared folder and read it back (reliable checkpoint).
+
+    Used where one computed table feeds two branches of a plan that must see
+    the same rows in the same partitions: recomputing it could place rows
+    differently (sampled range bounds, shuffle read order).  The written copy
+    also survives the loss of the executors that computed it.
+    """
+    spark = df.sparkSession
+    folder = shared_dir(spark)
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)
+
+
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A folder below the shared work folder, e.g. ``job_dir(spark, "exports", "inc")``."""
     return "/".join([shared_dir(spark), *parts])
