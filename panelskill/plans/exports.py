@@ -1,7 +1,8 @@
 """Export of the incidence matrix: one row per date, one column per district, as CSV.
 
 The matrix is built as text lines by Spark: each date's line is assembled
-from that date's cells in parallel, missing cells written as ``NA``; the
+from that date's cells, sorted by district position, in parallel; missing
+cells are written as ``NA`` (a gap between two positions is that many NA); the
 header lists the districts in ascending order.  The lines are then written
 as one CSV file (the file format asks for a single file, so only that final
 write is one task).  Each export goes to a fresh version folder whose name
@@ -11,7 +12,7 @@ deleting it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelskill import storage
@@ -31,15 +32,20 @@ def incidence_lines(history: DataFrame) -> DataFrame:
     placed = cells.join(keys, "fcode0").select(
         "date", "pos", F.coalesce(F.col("inc").cast("string"), F.lit("NA")).alias("cell")
     )
-    per_date = placed.groupBy("date").agg(
-        F.map_from_entries(F.collect_list(F.struct("pos", "cell"))).alias("m")
-    ).withColumn("_all", F.sequence(F.lit(1).cast("long"), n_keys))
+    # A date's line lists its cells in position order; a run of missing
+    # positions before a cell (or after the last) is written as that many NA.
+    per_date = placed.groupBy("date").agg(F.array_sort(F.collect_list(F.struct("pos", "cell"))).alias("c"))
+    c = F.col("c")
+
+    def cell_text(x: Column, i: Column) -> Column:
+        before = F.when(i == 0, F.lit(0)).otherwise(c[i - 1]["pos"])
+        return F.concat(F.repeat(F.lit("NA,"), (x["pos"] - before - 1).cast("int")), x["cell"])
+
+    tail = F.repeat(F.lit(",NA"), (F.lit(n_keys) - F.element_at(c, -1)["pos"]).cast("int"))
     body = per_date.select(
         F.col("date").cast("string").alias("k"),
-        F.concat_ws(",", F.col("date").cast("string"), F.concat_ws(",", F.transform(
-            F.col("_all"),
-            lambda p: F.coalesce(F.element_at(F.col("m"), p), F.lit("NA")),
-        ))).alias("line"),
+        F.concat(F.col("date").cast("string"), F.lit(","), F.concat_ws(",", F.transform(c, cell_text)), tail)
+        .alias("line"),
     )
     header = keys.agg(
         F.concat_ws(",", F.lit("date"), F.concat_ws(",", F.transform(

@@ -101,3 +101,46 @@ def test_seasonal_fit_matches_worked_case_and_flags_failures(spark):
     assert round(x["b_cos"], 6) == -0.832263
     for key in ("ZERO", "TWO", "SEP", "ABSENT"):
         assert got[key]["status"] == "no_fit" and got[key]["intercept"] is None
+
+
+def test_incidence_lines_fill_gaps_at_start_middle_and_end(spark):
+    from panelskill.plans.exports import incidence_lines
+
+    rows = [
+        ("2020-01-01", "A", 1.0), ("2020-01-01", "B", None), ("2020-01-01", "C", 3.0),
+        ("2020-02-01", "B", 2.5),                       # A and C missing
+        ("2020-03-01", "A", 4.0), ("2020-03-01", "A", 5.0),  # repeated cell: the larger is kept
+        ("2020-04-01", "C", 0.0),                       # A and B missing
+    ]
+    history = spark.createDataFrame(rows, "date string, fcode0 string, inc double").withColumn(
+        "date", F.to_date("date")
+    )
+    lines = [r["line"] for r in incidence_lines(history).orderBy("k").collect()]
+    assert lines == [
+        "date,A,B,C",
+        "2020-01-01,1.0,NA,3.0",
+        "2020-02-01,NA,2.5,NA",
+        "2020-03-01,5.0,NA,NA",
+        "2020-04-01,NA,NA,0.0",
+    ]
+
+
+def test_running_totals_match_brute_force_on_a_hot_key(spark):
+    from panelskill.operators.sequence import running_totals
+
+    rng = random.Random(7)
+    rows = [("HOT" if i % 3 else rng.choice(["a", "b", None]), rng.randint(0, 40),
+             None if rng.random() < 0.1 else float(rng.randint(-5, 5))) for i in range(1500)]
+    rows = [(k, o, v, i) for i, (k, o, v) in enumerate(rows)]
+    df = spark.createDataFrame(rows, "k string, o int, v double, id int")
+    got = running_totals(df, ["k"], ["o", "id"], {"n": F.lit(1), "s": F.coalesce("v", F.lit(0.0))},
+                         num_partitions=7).toPandas()
+    want = pd.DataFrame(rows, columns=["k", "o", "v", "id"])
+    want["_k"] = want["k"].fillna("\0")
+    want = want.sort_values(["_k", "o", "id"])
+    want["n"] = want.groupby("_k").cumcount() + 1
+    want["s"] = want["v"].fillna(0.0).groupby(want["_k"]).cumsum()
+    merged = got.merge(want[["id", "n", "s"]], on="id", suffixes=("", "_want"))
+    assert len(merged) == len(rows)
+    assert (merged["n"] == merged["n_want"]).all()
+    assert np.allclose(merged["s"], merged["s_want"])
