@@ -204,67 +204,87 @@ def global_row_number(
     return numbered.withColumn(name, F.col(name).cast("long"))
 
 
-def running_totals(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str | Column],
-    totals: dict[str, Column],
-    num_partitions: int | None = None,
-) -> DataFrame:
-    """Per ``keys`` group: inclusive running sums of ``totals`` in ``order``, as new columns.
+SLICE, SLICE_POS = "_slice", "_slice_pos"
 
-    ``F.lit(1)`` gives the row number within the group.  A window partitioned
-    by the group would sort a whole group in one task; here every group is cut
-    into contiguous range slices instead:
-
-    1. range-partition and sort on (keys, order), so a hot group spans many
-       partitions and each partition holds one slice of it;
-    2. running sums inside each slice (a window over one slice);
-    3. a slice's offset is the total of the same group's earlier slices, read
-       from a per-slice table of at most (groups + partitions) rows.
-
-    The sliced table feeds both the in-slice sums and the per-slice table, so
-    it is written once (reliable checkpoint): a recomputation could sample
-    other range bounds and cut different slices.
-
-    Rows tied on every ``order`` column are numbered in an arbitrary order, so
-    ``order`` should separate rows whose numbers matter.  NULL keys form their
-    own group.  ``order`` takes column names (ascending, NULLs last) or sort
-    expressions; with no ``keys`` the whole table is one group.
+
+def range_slices(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], num_partitions: int | None = None
+) -> DataFrame:
+    """``df`` with ``_slice`` and ``_slice_pos``: contiguous, balanced slices of every group.
+
+    Rows are range-partitioned and sorted on (keys, order), so a hot group
+    spans many partitions and each partition holds one contiguous slice of
+    it; ``_slice`` is the partition and ``_slice_pos`` increases along the
+    order inside it.  The table is written once (reliable checkpoint): a
+    recomputation could sample other range bounds and cut different slices,
+    and every plan that sums over the slices must see the same ones.
+    ``order`` takes column names (ascending, NULLs last) or sort expressions.
     """
     keys, order = list(keys), list(order)
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordering = [F.col(c).asc_nulls_last() for c in keys]
     ordering += [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order]
-    names = list(totals)
-    tagged = checkpointed(
-        df.withColumns({f"_v_{name}": c for name, c in totals.items()})
-        .repartitionByRange(n, *ordering)
+    return checkpointed(
+        df.repartitionByRange(n, *ordering)
         .sortWithinPartitions(*ordering)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_rid", F.monotonically_increasing_id())
+        .withColumn(SLICE, F.spark_partition_id())
+        .withColumn(SLICE_POS, F.monotonically_increasing_id())
     )
-    in_slice = Window.partitionBy(*keys, "_part").orderBy("_rid").rowsBetween(Window.unboundedPreceding, 0)
-    local = tagged.withColumns({f"_r_{name}": F.sum(f"_v_{name}").over(in_slice) for name in names})
 
-    sums = tagged.groupBy(*keys, "_part").agg(*[F.sum(f"_v_{name}").alias(f"_s_{name}") for name in names])
-    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+
+def sliced_running_totals(sliced: DataFrame, keys: Sequence[str], totals: dict[str, Column]) -> DataFrame:
+    """Running sums of ``totals`` per group over rows that carry ``range_slices`` columns.
+
+    Rows may have been joined or given new columns since slicing, as long as
+    each keeps its slice columns.  Sums inside a slice are a window over that
+    slice only; a slice's offset is the total of the same group's earlier
+    slices, from a per-slice table of at most (groups + partitions) rows.
+    The slice columns are kept, so further totals can reuse the slices.
+    """
+    keys = list(keys)
+    names = list(totals)
+    valued = sliced.withColumns({f"_v_{name}": c for name, c in totals.items()})
+    in_slice = Window.partitionBy(*keys, SLICE).orderBy(SLICE_POS).rowsBetween(Window.unboundedPreceding, 0)
+    local = valued.withColumns({f"_r_{name}": F.sum(f"_v_{name}").over(in_slice) for name in names})
+
+    sums = valued.groupBy(*keys, SLICE).agg(*[F.sum(f"_v_{name}").alias(f"_s_{name}") for name in names])
+    earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.select(
-        *[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_part").alias("_k_part"),
+        *[F.col(k).alias(f"_k_{k}") for k in keys], F.col(SLICE).alias("_k_slice"),
         *[F.coalesce(F.sum(f"_s_{name}").over(earlier), F.lit(0)).alias(f"_o_{name}") for name in names],
     )
-    cond = [local[k].eqNullSafe(offsets[f"_k_{k}"]) for k in keys] + [local["_part"] == offsets["_k_part"]]
-    joined = local.join(offsets, cond)
-    out = joined.withColumns({name: F.col(f"_o_{name}") + F.col(f"_r_{name}") for name in names})
+    cond = [local[k].eqNullSafe(offsets[f"_k_{k}"]) for k in keys] + [local[SLICE] == offsets["_k_slice"]]
+    out = local.join(offsets, cond).withColumns({name: F.col(f"_o_{name}") + F.col(f"_r_{name}") for name in names})
     helper = [c for c in out.columns if c.startswith(("_v_", "_r_", "_o_", "_k_"))]
-    return out.drop("_part", "_rid", *helper)
+    return out.drop(*helper)
+
+
+def running_totals(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    totals: dict[str, Column],
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Per ``keys`` group: inclusive running sums of ``totals`` in ``order``, as new columns.
+
+    ``F.lit(1)`` gives the row number within the group.  A window partitioned
+    by the group would sort a whole group in one task; here the groups are cut
+    into range slices (``range_slices``) and summed slice by slice
+    (``sliced_running_totals``).  Rows tied on every ``order`` column are
+    numbered in an arbitrary order, so ``order`` should separate rows whose
+    numbers matter.  NULL keys form their own group; with no ``keys`` the
+    whole table is one group.
+    """
+    sliced = range_slices(df, keys, order, num_partitions)
+    return sliced_running_totals(sliced, keys, totals).drop(SLICE, SLICE_POS)
 
 
 def strict_running_sum(
     df: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str],
+    order: Sequence[str | Column] | None,
     value: str,
     name: str,
     where: Column | None = None,
@@ -272,14 +292,18 @@ def strict_running_sum(
     """Per group, running sum of ``value`` in ``order`` over rows where ``where`` holds.
 
     Strict: NULL from the first counted NULL value on, as a cumulative sum of
-    a series with a gap is undefined from the gap on.
+    a series with a gap is undefined from the gap on.  With ``order`` None the
+    rows must carry ``range_slices`` columns, and the sum follows those slices.
     """
     include = F.coalesce(where, F.lit(False)) if where is not None else F.lit(True)
     v = F.col(value)
     total, nulls = f"_sum_{name}", f"_nulls_{name}"
-    summed = running_totals(
-        df, keys, order,
-        {total: F.when(include, F.coalesce(v.cast("double"), F.lit(0.0))).otherwise(F.lit(0.0)),
-         nulls: F.when(include & v.isNull(), 1).otherwise(0)},
-    )
+    totals = {
+        total: F.when(include, F.coalesce(v.cast("double"), F.lit(0.0))).otherwise(F.lit(0.0)),
+        nulls: F.when(include & v.isNull(), 1).otherwise(0),
+    }
+    if order is None:
+        summed = sliced_running_totals(df, keys, totals)
+    else:
+        summed = running_totals(df, keys, order, totals)
     return summed.withColumn(name, F.when(F.col(nulls) == 0, F.col(total))).drop(total, nulls)

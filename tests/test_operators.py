@@ -144,3 +144,30 @@ def test_running_totals_match_brute_force_on_a_hot_key(spark):
     assert len(merged) == len(rows)
     assert (merged["n"] == merged["n_want"]).all()
     assert np.allclose(merged["s"], merged["s_want"])
+
+
+def test_strict_running_sum_on_fresh_and_reused_slices(spark):
+    from panelskill.operators.sequence import range_slices, strict_running_sum
+
+    rng = random.Random(11)
+    rows = []
+    for i in range(1200):
+        key = "HOT" if i % 4 else rng.choice(["a", "b"])
+        value = None if rng.random() < 0.02 else float(rng.randint(-9, 9))
+        rows.append((key, i, value, rng.random() < 0.8))
+    df = spark.createDataFrame(rows, "k string, o int, v double, keep boolean")
+
+    want = pd.DataFrame(rows, columns=["k", "o", "v", "keep"]).sort_values(["k", "o"])
+    counted = want["v"].where(want["keep"], 0.0)
+    bad = (want["keep"] & want["v"].isna()).astype(int)
+    want["s"] = counted.fillna(0.0).groupby(want["k"]).cumsum()
+    want["bad"] = bad.groupby(want["k"]).cumsum()
+    want.loc[want["bad"] > 0, "s"] = np.nan
+
+    fresh = strict_running_sum(df, ["k"], ["o"], "v", "s", where=F.col("keep")).toPandas()
+    sliced = range_slices(df, ["k"], ["o"], num_partitions=5).withColumn("v2", F.col("v"))
+    reused = strict_running_sum(sliced, ["k"], None, "v2", "s", where=F.col("keep")).toPandas()
+    for got in (fresh, reused):
+        merged = got.merge(want[["o", "s"]], on="o", suffixes=("", "_want"))
+        assert len(merged) == len(rows)
+        assert np.allclose(merged["s"], merged["s_want"], equal_nan=True)
