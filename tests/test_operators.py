@@ -171,3 +171,15 @@ def test_strict_running_sum_on_fresh_and_reused_slices(spark):
         merged = got.merge(want[["o", "s"]], on="o", suffixes=("", "_want"))
         assert len(merged) == len(rows)
         assert np.allclose(merged["s"], merged["s_want"], equal_nan=True)
+
+
+def test_range_slices_split_a_hot_key_across_tasks(spark):
+    from panelskill.operators.sequence import SLICE, range_slices
+
+    # One key holds 90% of the rows; its slices must spread over most tasks.
+    rows = [("HOT" if i % 10 else f"k{i % 7}", i) for i in range(4000)]
+    df = spark.createDataFrame(rows, "k string, o int")
+    sliced = range_slices(df, ["k"], ["o"], num_partitions=8)
+    per_slice = sliced.where(F.col("k") == "HOT").groupBy(SLICE).count().toPandas()
+    assert len(per_slice) >= 6
+    assert per_slice["count"].max() <= 0.3 * 3600
