@@ -24,6 +24,10 @@ are cut into contiguous, evenly sized segments instead, in one linear plan:
 
 The data is shuffled by range once and by segment once, and nothing is
 computed twice, so the range bounds are sampled once per query.
+
+Row numbers and running sums per group (``running_totals``) use the same
+slicing, but need two branches over the sliced rows (in-slice sums and the
+per-slice offsets), so the sliced table is written once and both read it.
 """
 
 from __future__ import annotations
