@@ -97,10 +97,14 @@ def license_statements(text: str) -> Iterator[tuple]:
         parts = [(start, block)]
         while parts:
             at, part = parts.pop()
-            if rights.search(part) and (best := _best(part)):
+            if not rights.search(part):
+                continue
+            if best := _best(part):
                 licence, gain, first, last, missing, added = best
                 yield at + first, last - first, licence, gain, missing, added
                 parts += [(at, part[:first]), (at + last, part[last:])]
+            elif len(lines := part.splitlines(keepends=True)) > 1:  # a short statement is lost among long lines
+                parts += zip(accumulate(map(len, lines), initial=at), lines)
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
