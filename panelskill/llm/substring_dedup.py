@@ -34,7 +34,7 @@ from panelskill.storage import ship_package
 WINDOW = 13
 # Shorter windows repeat by chance too often to rule much out.
 SHORTEST = 6
-ASKED = "key long, more long, doc_id long, known boolean"
+ASKED = "key long, more int, doc_id long, known boolean"
 SHARED = "key long, doc_id long"
 
 
@@ -90,8 +90,10 @@ def _settled(keys: np.ndarray, more: np.ndarray, docs: np.ndarray, both: bool) -
     shared = np.flatnonzero(first[:-1] & ~first[1:]) if both else np.zeros(0, np.int64)
     every = np.concatenate((np.arange(len(keys)), shared))
     known = np.concatenate((~first, np.ones(len(shared), bool)))
+    by_doc = np.argsort(docs[every], kind="stable")  # rows of one document compress best together
+    every, known = every[by_doc], known[by_doc]
     return pa.RecordBatch.from_arrays(
-        [pa.array(keys[every].view(np.int64)), pa.array(more[every].view(np.int64)), pa.array(docs[every]), pa.array(known)],
+        [pa.array(keys[every].view(np.int64)), pa.array(np.where(known, 0, more[every])), pa.array(docs[every]), pa.array(known)],
         ["key", "more", "doc_id", "known"])
 
 
@@ -101,19 +103,19 @@ def _asking(length: int, window: int, before: int | None) -> Callable[[Iterable[
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found_keys, found_more, found_docs = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            found_keys, found_more, found_docs = [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
             for k, (doc_id, text) in enumerate(zip(batch.column(0).to_pylist(), utf8(batch.column(1)))):
                 words = text.split()
-                if len(words) < window:
+                shared = None if before is None else batch.column(2)[k].values
+                if doc_id is None or len(words) < window or before is not None and shared is None:
                     continue
                 hashes = word_hashes(words)
                 keys = window_keys(hashes, length, window)
-                more = np.zeros(len(keys), np.uint64)
-                if last:  # the final level compares 128 bits
-                    more = window_keys(_mixed(hashes, hashes), length, window)
+                more = np.zeros(len(keys), np.int32)
+                if last:  # the final level compares 96 bits
+                    more = (window_keys(_mixed(hashes, hashes), length, window) >> np.uint64(32)).astype(np.uint32).view(np.int32)
                 if before is not None:
-                    shared = batch.column(2)[k].values.to_numpy(zero_copy_only=False).view(np.uint64)
-                    left = np.isin(window_keys(hashes, before, window), shared)
+                    left = np.isin(window_keys(hashes, before, window), shared.to_numpy(zero_copy_only=False).view(np.uint64))
                     keys, more = keys[left], more[left]
                 elif not last:
                     keys = np.unique(keys)
@@ -133,7 +135,7 @@ def _answering(both: bool) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.R
     hand is carried from batch to batch.
     """
     def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        carried = [np.zeros(0, np.int64)] * 3
+        carried = [np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int64)]
         told = False
         for batch in batches:
             known = batch.column(3).to_numpy(zero_copy_only=False)
@@ -162,10 +164,11 @@ def _answering(both: bool) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.R
 def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """doc_id and ``windows``, the hashes of its windows that also start in a document with a smaller doc_id."""
     ship_package(docs.sparkSession)
-    texts = text_columns(docs).where("doc_id is not null")
+    texts = text_columns(docs)
     found, before = None, None
     for length in levels(window):
-        rows = texts if found is None else texts.join(found, "doc_id")
+        # The same join as in remove_repeats, so Spark shuffles the texts once for all levels.
+        rows = texts if found is None else texts.join(found, "doc_id", "left")
         asked = rows.mapInArrow(_asking(length, window, before), ASKED)
         # What is known already needn't meet its key's other rows.
         place = F.when(F.col("known"), F.xxhash64("key", "doc_id")).otherwise(F.col("key"))
