@@ -76,7 +76,7 @@ def _merge_bucket(rows: pd.DataFrame) -> pd.DataFrame:
         "bucket": pd.Series([bucket] * len(content), dtype="int32"),
         "digest": list(content),
         "copies": [copies for copies, _ in content.values()],
-        "best": [{"length": int(length), "order": order} for _, (length, order) in content.values()],
+        "best": pd.Series([{"length": int(length), "order": order} for _, (length, order) in content.values()], dtype=object),
     })
 
 

@@ -121,7 +121,12 @@ def plan_sequences(counts: np.ndarray) -> list[tuple[Config, int]]:
     plan: list[tuple[Config, int]] = []
     tries = []
     while left.any() and len(tries) < PASSES:
-        for config, amount in sorted(fractional_counts(left, prices).items(), key=lambda item: (-item[1], item[0])):
+        wanted = fractional_counts(left, prices)
+        # Sequences emptier than the program's mean are left to the last step.
+        spare = capacity - float(np.arange(capacity + 1) @ left) / sum(wanted.values())
+        for config, amount in sorted(wanted.items(), key=lambda item: (-item[1], item[0])):
+            if capacity - sum(config) > spare + 1:
+                continue
             lengths, times = np.unique(config, return_counts=True)
             number = min(int(FILLED * amount), int((left[lengths] // times).min()))
             if number:
