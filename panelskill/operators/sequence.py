@@ -53,9 +53,14 @@ def lag_name(value: str, k: int) -> str:
 
 
 def _pair_moments(x: str, y: str) -> dict[str, Column]:
-    """Count, means and co-moments over rows where both columns are non-NULL."""
+    """Count, means, co-moments and extremes over rows where both columns are non-NULL."""
     cx, cy = F.col(x), F.col(y)
+    both = cx.isNotNull() & cy.isNotNull()
     return {
+        "x_low": F.min(F.when(both, cx)),
+        "x_high": F.max(F.when(both, cx)),
+        "y_low": F.min(F.when(both, cy)),
+        "y_high": F.max(F.when(both, cy)),
         "n": F.regr_count(cy, cx),
         "mx": F.regr_avgx(cy, cx),
         "my": F.regr_avgy(cy, cx),
@@ -80,6 +85,8 @@ def _array_moments(pairs: Column, means: Column) -> Column:
     mx, my = means["mx"], means["my"]
     return F.struct(
         means["n"].alias("n"), mx.alias("mx"), my.alias("my"),
+        F.array_min(pairs["x"]).alias("x_low"), F.array_max(pairs["x"]).alias("x_high"),
+        F.array_min(pairs["y"]).alias("y_low"), F.array_max(pairs["y"]).alias("y_high"),
         F.aggregate(pairs, F.lit(0.0), lambda a, p: a + (p["x"] - mx) * (p["x"] - mx)).alias("sxx"),
         F.aggregate(pairs, F.lit(0.0), lambda a, p: a + (p["y"] - my) * (p["y"] - my)).alias("syy"),
         F.aggregate(pairs, F.lit(0.0), lambda a, p: a + (p["x"] - mx) * (p["y"] - my)).alias("sxy"),
@@ -90,7 +97,9 @@ def _merged_pearson(a: Column, b: Column) -> Column:
     """Pearson correlation of the union of two pair sets given their moments.
 
     Co-moments add with the between-set term d_x d_y n_a n_b / n, which is
-    exact; NULL for fewer than two pairs or a constant side.
+    exact; NULL for fewer than two pairs or a constant side.  Whether a side is
+    constant follows from its extremes: the means of a constant fraction may
+    round differently in the two sets, which would leave a variance above 0.
     """
     na, nb = F.coalesce(a["n"], F.lit(0)).cast("double"), b["n"].cast("double")
     n = na + nb
@@ -106,7 +115,8 @@ def _merged_pearson(a: Column, b: Column) -> Column:
     syy = merged("syy", "syy", dy, dy)
     sxy = merged("sxy", "sxy", dx, dy)
     r = sxy / F.sqrt(sxx * syy)
-    return F.when((n >= 2) & (sxx > 0) & (syy > 0), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+    varied = [F.greatest(a[f"{side}_high"], b[f"{side}_high"]) > F.least(a[f"{side}_low"], b[f"{side}_low"]) for side in "xy"]
+    return F.when((n >= 2) & varied[0] & varied[1] & (sxx > 0) & (syy > 0), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
 
 
 def lagged_correlations(
@@ -191,7 +201,8 @@ def lagged_correlations(
 
 def _pearson_from(m: Column) -> Column:
     r = m["sxy"] / F.sqrt(m["sxx"] * m["syy"])
-    return F.when((m["n"] >= 2) & (m["sxx"] > 0) & (m["syy"] > 0), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+    varied = (m["x_high"] > m["x_low"]) & (m["y_high"] > m["y_low"])
+    return F.when((m["n"] >= 2) & varied & (m["sxx"] > 0) & (m["syy"] > 0), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
 
 
 def global_row_number(

@@ -183,3 +183,21 @@ def test_range_slices_split_a_hot_key_across_tasks(spark):
     per_slice = sliced.where(F.col("k") == "HOT").groupBy(SLICE).count().toPandas()
     assert len(per_slice) >= 6
     assert per_slice["count"].max() <= 0.3 * 3600
+
+
+def test_a_constant_side_gives_no_correlation_however_rows_are_cut(spark):
+    def months(key, values):
+        return [(key, f"20{10 + k // 12}-{k % 12 + 1:02d}-01", "f", float(value), float(k * k % 17)) for k, value in enumerate(values)]
+
+    rows = months("CONSTANT", [0.1] * 90) + months("FIRST_DIFFERS", [0.7] + [0.1] * 89) + months("TWO_DIFFER", [0.7, 0.3] + [0.1] * 88)
+    df = spark.createDataFrame(rows, "fcode string, pred_date string, source_file string, pred_cases double, obs_dengue_cases double")
+    for parts in (1, 4, 16):
+        spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+        try:
+            got = {r["fcode"]: r for r in score_series(df, ["fcode"]).collect()}
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+        assert [got["CONSTANT"][c] for c in ("cor_obs_pred", "cor_obs_pred_lag1", "cor_obs_pred_lag2")] == [None] * 3
+        assert got["FIRST_DIFFERS"]["cor_obs_pred"] is not None
+        assert got["FIRST_DIFFERS"]["cor_obs_pred_lag1"] is None and got["FIRST_DIFFERS"]["unlagged_better"] is None
+        assert got["TWO_DIFFER"]["cor_obs_pred_lag1"] is not None and got["TWO_DIFFER"]["cor_obs_pred_lag2"] is None
