@@ -5,9 +5,8 @@ from that date's cells, sorted by district position, in parallel; missing
 cells are written as ``NA`` (a gap between two positions is that many NA); the
 header lists the districts in ascending order.  The lines are then written
 as one CSV file (the file format asks for a single file, so only that final
-write is one task).  Each export goes to a fresh version folder whose name
-sorts by time, so a new export replaces the earlier one as the latest without
-deleting it.
+write is one task).  Exporting to a folder again replaces what the session has
+exported there; files of other origin in that folder are never touched.
 """
 
 from __future__ import annotations
@@ -55,11 +54,20 @@ def incidence_lines(history: DataFrame) -> DataFrame:
     return header.unionByName(body)
 
 
+_WRITTEN: dict[tuple[str, str], str] = {}
+
+
 def write_incidence_matrix(history: DataFrame, out_dir: str) -> str:
-    """Write the matrix CSV (header, dates ascending) into ``out_dir``; return the folder."""
+    """Write the matrix CSV (header, dates ascending) below ``out_dir``; return its folder.
+
+    The session keeps one folder of its own there, so only its own earlier
+    export is overwritten.  Folder names sort by time: the last is the latest.
+    """
+    key = (history.sparkSession.sparkContext.applicationId, out_dir)
+    target = _WRITTEN.setdefault(key, f"{out_dir.rstrip('/')}/{storage.run_folder_name()}")
     lines = incidence_lines(history)
-    lines.repartition(1).sortWithinPartitions("k").select("line").write.text(out_dir)
-    return out_dir
+    lines.repartition(1).sortWithinPartitions("k").select("line").write.mode("overwrite").text(target)
+    return target
 
 
 def read_incidence_matrix(spark: SparkSession, path: str) -> DataFrame:
@@ -81,8 +89,8 @@ def read_incidence_matrix(spark: SparkSession, path: str) -> DataFrame:
 
 def export_incidence_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the incidence matrix as one CSV and return the written file read back in long form."""
-    target = out_dir or storage.new_run_dir(spark, "exports", "incidence_matrix")
-    write_incidence_matrix(tables.load_district_history(spark, data_dir), target)
+    folder = out_dir or storage.job_dir(spark, "exports", "incidence_matrix")
+    target = write_incidence_matrix(tables.load_district_history(spark, data_dir), folder)
     return read_incidence_matrix(spark, target)
 
 

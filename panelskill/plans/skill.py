@@ -15,7 +15,8 @@ from panelskill.operators.skill import (
     skill_by_horizon_table,
 )
 from panelskill.operators.sequence import running_totals
-from panelskill.sources.tables import load_forecasts
+from panelskill.sources.tables import FORECASTS, load_forecasts, table_path
+from panelskill.storage import stored_result
 
 SERIES_COLUMNS = ("fcode", "pred_date", OBS, PRED)
 
@@ -25,6 +26,11 @@ def district_skill(spark: SparkSession, data_dir: str, horizon: str = HORIZON_3M
     return district_skill_table(load_forecasts(spark, data_dir), horizon)
 
 
+def stored_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`district_skill`, stored once for the scorecard, the ranking and the jobs built on them."""
+    return stored_result(spark, "district_skill", [table_path(data_dir, FORECASTS)], lambda: district_skill(spark, data_dir))
+
+
 def skill_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """District skill and lag test for every horizon label, each scored on its own."""
     return skill_by_horizon_table(load_forecasts(spark, data_dir))
@@ -88,7 +94,7 @@ def rank_skill(skill: DataFrame) -> DataFrame:
 
 def skill_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all districts by 3-month skill, overall and among those passing the lag test."""
-    return rank_skill(district_skill(spark, data_dir))
+    return rank_skill(stored_skill(spark, data_dir))
 
 
 def top_k_rows(forecasts: DataFrame, skill: DataFrame, k: int, unlagged_only: bool) -> DataFrame:

@@ -13,8 +13,10 @@ import datetime
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -67,6 +69,33 @@ def new_run_dir(spark: SparkSession, *parts: str) -> str:
     return job_dir(spark, *parts, run_folder_name())
 
 
+def input_version(spark: SparkSession, paths: Sequence[str]) -> tuple:
+    """A mark that changes when a file below ``paths`` is added, removed or rewritten.
+
+    Reads the files' names, sizes and times only, from any store Spark reads.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    mark = F.xxhash64("path", "length", "modificationTime")
+    return tuple(files.agg(F.count("*"), F.sum("length"), F.bit_xor(mark)).first())
+
+
+_STORED: dict[tuple, str] = {}
+
+
+def stored_result(spark: SparkSession, name: str, inputs: Sequence[str], build: Callable[[], DataFrame]) -> DataFrame:
+    """The table ``build`` gives, computed once per session for the current files of ``inputs``.
+
+    Jobs that start from the same costly table share one stored copy, and its
+    lineage is cut there.  When an input file changes the table is built anew.
+    """
+    key = (spark.sparkContext.applicationId, name, tuple(inputs), input_version(spark, inputs))
+    if key not in _STORED:
+        path = new_run_dir(spark, name)
+        build().write.parquet(path)
+        _STORED[key] = path
+    return spark.read.parquet(_STORED[key])
+
+
 def is_local_path(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
 

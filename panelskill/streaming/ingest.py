@@ -44,7 +44,8 @@ def start_ingest(spark: SparkSession, landing_dir: str, store_dir: str, availabl
         if files_log.committed(batch_id):
             return
         done = files_log.read_all(FILE_SCHEMA)
-        new_lines = batch.join(done, "file_path", "left_anti").persist()
+        # A file delivered again in the same batch brings the same lines again.
+        new_lines = batch.join(done, "file_path", "left_anti").dropDuplicates(["file_path", "line_no"]).persist()
         try:
             classified = forecast_files.classify_lines(new_lines)
             rows_log.commit(batch_id, forecast_files.accepted_rows(classified))
