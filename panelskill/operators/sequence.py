@@ -37,7 +37,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelskill.storage import checkpointed
+from panelskill.storage import written
 
 
 def _unique(cols: Sequence[str]) -> list[str]:
@@ -230,7 +230,7 @@ def range_slices(
     Rows are range-partitioned and sorted on (keys, order), so a hot group
     spans many partitions and each partition holds one contiguous slice of
     it; ``_slice`` is the partition and ``_slice_pos`` increases along the
-    order inside it.  The table is written once (reliable checkpoint): a
+    order inside it.  The table is written once, to shared storage: a
     recomputation could sample other range bounds and cut different slices,
     and every plan that sums over the slices must see the same ones.
     ``order`` takes column names (ascending, NULLs last) or sort expressions.
@@ -240,11 +240,12 @@ def range_slices(
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordering = [F.col(c).asc_nulls_last() for c in keys]
     ordering += [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order]
-    return checkpointed(
+    return written(
         df.repartitionByRange(n, *ordering)
         .sortWithinPartitions(*ordering)
         .withColumn(SLICE, F.spark_partition_id())
-        .withColumn(SLICE_POS, F.monotonically_increasing_id())
+        .withColumn(SLICE_POS, F.monotonically_increasing_id()),
+        "slices",
     )
 
 

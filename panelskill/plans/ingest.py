@@ -1,34 +1,32 @@
 """Ingest of re-delivered raw forecast files into the typed forecast table.
 
-The job writes two tables side by side in a fresh version folder: the stacked
-forecast rows (``forecasts``) and the quarantined lines (``rejects``).  Each
-run writes a new version, so an ingest never overwrites or deletes earlier
-output; version names sort by time.
+The job reads and parses every line once and writes it to a fresh version
+folder, parted into stacked forecast rows (``rejected=false``) and quarantined
+lines (``rejected=true``).  Each run writes a new version, so an ingest never
+overwrites or deletes earlier output; version names sort by time.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelskill import storage
 from panelskill.sources import forecast_files, tables
 
 
-def ingest_lines(lines: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Write accepted rows and rejected lines under ``out_dir``; return both paths."""
-    classified = forecast_files.classify_lines(lines)
-    good, bad = f"{out_dir}/forecasts", f"{out_dir}/rejects"
-    forecast_files.accepted_rows(classified).write.parquet(good)
-    forecast_files.rejected_lines(classified).write.parquet(bad)
-    return good, bad
+def ingest_lines(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Write every classified line under ``out_dir``; return the stored table."""
+    parted = forecast_files.classify_lines(lines).withColumn("rejected", F.col("reason").isNotNull())
+    parted.write.partitionBy("rejected").parquet(out_dir)
+    return lines.sparkSession.read.schema(parted.schema).parquet(out_dir)
 
 
 def ingest_forecast_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read every raw forecast file by its own header into one typed table; return the stored rows."""
     target = out_dir or storage.new_run_dir(spark, "ingest")
     lines = tables.read_table(spark, data_dir, tables.FORECAST_LINES)
-    good, _ = ingest_lines(lines, target)
-    return spark.read.parquet(good)
+    return forecast_files.accepted_rows(ingest_lines(lines, target).where("NOT rejected"))
 
 
 def forecast_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

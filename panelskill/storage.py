@@ -53,6 +53,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Like :func:`checkpointed` for tables read several times, each time for other columns: stored as Parquet."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A folder below the shared work folder, e.g. ``job_dir(spark, "exports", "inc")``."""
     return "/".join([shared_dir(spark), *parts])
