@@ -79,9 +79,8 @@ def seasonal_baselines(panel: DataFrame, targets: DataFrame, start: str = DEFAUL
     rows = known.select("fcode", "month", "year", "cases", F.lit(None).cast("date").alias("pred_date")).unionByName(asked)
     until = Window.partitionBy("fcode", "month").orderBy("year").rangeBetween(Window.unboundedPreceding, 0)
     sums = rows.withColumns({"n": F.count("cases").over(until).cast("double"), "s": F.sum("cases").over(until)})
-    angle = F.lit(2 * math.pi / PERIOD) * F.col("month")
     cells = sums.where("pred_date IS NOT NULL AND n > 0").select(
-        "fcode", "pred_date", F.col("month").alias("phase"), "n", "s", F.sin(angle).alias("x1"), F.cos(angle).alias("x2"))
+        "fcode", "pred_date", (F.col("month") % PERIOD).alias("phase"), "n", "s")
     fits = fit_cells(cells, ["fcode", "pred_date"]).where("status = 'ok'")
     turn = F.lit(2 * math.pi / PERIOD) * F.month("pred_date")
     log_mean = F.col("intercept") + F.col("b_sin") * F.sin(turn) + F.col("b_cos") * F.cos(turn)
