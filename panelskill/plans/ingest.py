@@ -9,24 +9,16 @@ overwrites or deletes earlier output; version names sort by time.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelskill import storage
 from panelskill.sources import forecast_files, tables
 
 
-def ingest_lines(lines: DataFrame, out_dir: str) -> DataFrame:
-    """Write every classified line under ``out_dir``; return the stored table."""
-    parted = forecast_files.classify_lines(lines).withColumn("rejected", F.col("reason").isNotNull())
-    parted.write.partitionBy("rejected").parquet(out_dir)
-    return lines.sparkSession.read.schema(parted.schema).parquet(out_dir)
-
-
 def ingest_forecast_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read every raw forecast file by its own header into one typed table; return the stored rows."""
     target = out_dir or storage.new_run_dir(spark, "ingest")
     lines = tables.read_table(spark, data_dir, tables.FORECAST_LINES)
-    return forecast_files.accepted_rows(ingest_lines(lines, target).where("NOT rejected"))
+    return forecast_files.accepted_rows(forecast_files.store_classified(lines, target).where("NOT rejected"))
 
 
 def forecast_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
