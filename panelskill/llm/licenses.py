@@ -1,24 +1,25 @@
 """Find licence statements by conditional compression.
 
-Lines that speak of rights are gathered into candidate blocks.  A block is
-compressed alone and with each known wording as a raw dictionary; a wording
-the block repeats saves the most bytes.  The best savers are then compared
-word by word: a wording is found when the block has its words in order, but
-for one in twenty, and the differences are reported.  What stands before and
-after it is searched again, so a block may hold several.
+Around each word that speaks of rights a window of words is cut for every
+known wording, wide enough for any statement of it that holds the word.  A
+wording fits when the window has its words in order, but for one in twenty,
+with at most half as many words added.  Each statement that fits is compressed
+alone and with its wording as a raw dictionary; the wording that saves the most
+bytes is reported with the differences.  What stands before and after a
+statement is searched again.
 
 Defined results: a null or empty text has no statement and gives no row;
-repeated rows are each reported; a text of any length is searched whole.
+repeated rows are each reported; a text of any length is searched whole,
+however its lines are cut.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from difflib import SequenceMatcher
 from functools import lru_cache
-from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
@@ -31,80 +32,128 @@ from panelskill.storage import ship_package
 
 RIGHTS = r"(?i)licen[cs]e|copyright|permission|redistribut|warrant|free software|CC BY"
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
-# Lines on either side of a line on rights that belong to its block.
-NEAR = 2
-COMPARED = 5
+# What can't be part of a word.
+EDGE = re.compile(r"[^\w.-]")
 MISSING_SHARE = 0.05
 ADDED_SHARE = 0.5
 FOUND = "doc_id long, start long, length long, license string, bytes_saved int, missing array<string>, added array<string>"
 
 
+NEVER = 1 << 20
+
+
+class _Wording:
+    """A known wording, ready to be compared and to serve as a dictionary."""
+
+    def __init__(self, licence: str, wording: str) -> None:
+        self.licence = licence
+        self.words = WORD.findall(wording.lower())
+        self.distinct = frozenset(self.words)
+        self.may_miss = int(MISSING_SHARE * len(self.words))
+        self.may_add = int(ADDED_SHARE * len(self.words))
+        # Words that a statement can have on either side of one of its words.
+        self.reach = len(self.words) + self.may_add
+        dictionary = zstandard.ZstdCompressionDict(" ".join(self.words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        self.packer = zstandard.ZstdCompressor(dict_data=dictionary)
+
+    def align(self, present: list[str]) -> tuple[int, int, list[str], list[str]] | None:
+        """The place in ``present`` with the fewest differences: first word, end, words missing and added."""
+        if len(self.distinct.difference(present)) > self.may_miss:
+            return None
+        spots: dict[str, list[int]] = {}
+        for k, word in enumerate(present):
+            spots.setdefault(word, []).append(k)
+        # Fewest words added by words missing (row) and words of ``present`` passed (column), after each word.
+        steps = np.arange(len(present) + 1)
+        added = np.full((self.may_miss + 1, len(present) + 1), NEVER)
+        added[0] = 0
+        after = [added]
+        for k, word in enumerate(self.words):
+            before, added = added, np.full_like(added, NEVER)
+            added[1:] = before[:-1]
+            at = np.array(spots.get(word, []), np.int64)
+            added[:, at + 1] = np.minimum(added[:, at + 1], before[:, at])
+            if k + 1 < len(self.words):
+                added = np.minimum.accumulate(added - steps, axis=1) + steps
+            after.append(added)
+        differences = np.where(added <= self.may_add, added + np.arange(self.may_miss + 1)[:, None], NEVER)
+        missed, end = (int(k) for k in np.unravel_index(differences.argmin(), differences.shape))
+        if differences[missed, end] >= NEVER:
+            return None
+        missing, extra, at, k = [], [], end, len(self.words)
+        while k:
+            count, before = after[k][missed, at], after[k - 1]
+            if at and present[at - 1] == self.words[k - 1] and before[missed, at - 1] == count:
+                at, k = at - 1, k - 1
+            elif missed and before[missed - 1, at] == count:
+                missed, k = missed - 1, k - 1
+                missing.append(self.words[k])
+            else:
+                at -= 1
+                extra.append(present[at])
+        return at, end, missing[::-1], extra[::-1]
+
+
 @lru_cache(maxsize=1)
-def _known() -> tuple[zstandard.ZstdCompressor, list[tuple[str, list[str], zstandard.ZstdCompressor]]]:
-    known = []
-    for licence, wording in templates():
-        dictionary = zstandard.ZstdCompressionDict(wording.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        known.append((licence, WORD.findall(wording.lower()), zstandard.ZstdCompressor(dict_data=dictionary)))
-    return zstandard.ZstdCompressor(), known
-
-
-def candidate_blocks(text: str) -> Iterator[tuple[int, str]]:
-    """(start, text) of each run of lines that speak of rights or stand near one that does."""
-    lines = text.splitlines(keepends=True)
-    ends = list(accumulate(map(len, lines), initial=0))
-    rights = re.compile(RIGHTS)
-    first = last = None
-    for k in (k for k, line in enumerate(lines) if rights.search(line)):
-        if last is not None and k - NEAR > last:
-            yield ends[first], text[ends[first]:ends[last]]
-            first = None
-        first = max(0, k - NEAR) if first is None else first
-        last = min(len(lines), k + NEAR + 1)
-    if last is not None:
-        yield ends[first], text[ends[first]:ends[last]]
-
-
-def _best(block: str) -> tuple | None:
-    """The wording that the block repeats: licence, bytes saved, first and last character, differences."""
-    plain, known = _known()
-    raw = block.encode()
-    alone = len(plain.compress(raw))
-    saved = sorted(((alone - len(packer.compress(raw)), len(words), licence, words) for licence, words, packer in known),
-                   key=lambda entry: (-entry[0], -entry[1], entry[2]))
-    spots = list(WORD.finditer(block))
+def _known() -> tuple[zstandard.ZstdCompressor, list[_Wording], int]:
+    """A compressor without dictionary, the wordings, and the widest reach of one."""
+    known = [_Wording(*template) for template in templates()]
+    return zstandard.ZstdCompressor(), known, max(wording.reach for wording in known)
+
+
+def _window(text: str, at: int, low: int, high: int, reach: int) -> tuple[list[re.Match], int]:
+    """The word at ``at`` with up to ``reach`` words on either side between ``low`` and ``high``; its position."""
+    width = 8 * reach
+    while True:
+        edge = EDGE.search(text, at - width, at) if at - width > low else None
+        start = edge.end() if edge else low
+        if edge or at - width <= low:
+            spots, before = [], 0
+            for spot in WORD.finditer(text, start, high):
+                spots.append(spot)
+                before += spot.end() <= at
+                if len(spots) - before > reach:
+                    break
+            if before >= reach or start == low:
+                return spots[max(0, before - reach):], min(before, reach)
+        width *= 2
+
+
+def _best(text: str, at: int, low: int, high: int) -> tuple | None:
+    """A statement near ``at``: start, length, licence, bytes saved, words missing and added."""
+    plain, known, reach = _known()
+    spots, middle = _window(text, at, low, high, reach)
     present = [spot[0].lower() for spot in spots]
     fits = []
-    for gain, size, licence, words in saved[:COMPARED]:
-        matches = [match for match in SequenceMatcher(None, words, present, autojunk=False).get_matching_blocks() if match.size]
-        common = sum(match.size for match in matches)
-        if gain <= 0 or not matches or size - common > MISSING_SHARE * size:
-            continue
-        first, last = matches[0].b, matches[-1].b + matches[-1].size
-        if last - first - common > ADDED_SHARE * size:
-            continue
-        in_words = {k for match in matches for k in range(match.a, match.a + match.size)}
-        in_block = {k for match in matches for k in range(match.b, match.b + match.size)}
-        missing = [word for k, word in enumerate(words) if k not in in_words]
-        added = [present[k] for k in range(first, last) if k not in in_block]
-        fits.append((len(missing) + len(added) - common, licence, gain, spots[first].start(), spots[last - 1].end(), missing, added))
-    return min(fits)[1:] if fits else None
+    for wording in known:
+        left = max(0, middle - wording.reach)
+        if place := wording.align(present[left:middle + wording.reach + 1]):
+            first, end, missing, added = place
+            raw = " ".join(present[left + first:left + end]).encode()
+            saved = len(plain.compress(raw)) - len(wording.packer.compress(raw))
+            start = spots[left + first].start()
+            fits.append((-saved, len(missing) + len(added), wording.licence, start, spots[left + end - 1].end() - start, missing, added))
+    if not fits:
+        return None
+    saved, _, licence, start, length, missing, added = min(fits)
+    return start, length, licence, -saved, missing, added
 
 
 def license_statements(text: str) -> Iterator[tuple]:
     """Every statement in a text: start, length, licence, bytes saved, words missing and added."""
-    rights = re.compile(RIGHTS)
-    for start, block in candidate_blocks(text):
-        parts = [(start, block)]
-        while parts:
-            at, part = parts.pop()
-            if not rights.search(part):
-                continue
-            if best := _best(part):
-                licence, gain, first, last, missing, added = best
-                yield at + first, last - first, licence, gain, missing, added
-                parts += [(at, part[:first]), (at + last, part[last:])]
-            elif len(lines := part.splitlines(keepends=True)) > 1:  # a short statement is lost among long lines
-                parts += zip(accumulate(map(len, lines), initial=at), lines)
+    ahead: list[tuple[int, int]] = []  # statements found behind the current word, the nearest last
+    low = 0
+    for right in re.finditer(RIGHTS, text):
+        at = right.start()
+        while ahead and ahead[-1][0] <= at:
+            low = max(low, ahead.pop()[1])
+        while at >= low and (found := _best(text, at, low, ahead[-1][0] if ahead else len(text))):
+            yield found
+            start, end = found[0], found[0] + found[1]
+            if start > at:
+                ahead.append((start, end))
+            else:
+                low = end
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:

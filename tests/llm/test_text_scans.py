@@ -2,6 +2,7 @@ import numpy as np
 
 from panelskill.llm import chat, licenses, token_counts
 from panelskill.llm.license_texts import templates
+from tests.llm.documents import sentences
 
 
 def test_every_known_wording_is_found_between_other_lines():
@@ -11,6 +12,24 @@ def test_every_known_wording_is_found_between_other_lines():
     assert list(licenses.license_statements("no copyright claim here\n")) == []
 
 
+def test_statements_are_found_inside_long_lines():
+    prose = sentences(5, 20_000)
+    for licence, wording in templates():
+        line = f"{prose} {' '.join(wording.split())} {prose}"
+        found = list(licenses.license_statements(line))
+        assert [(row[0], row[2], row[4], row[5]) for row in found] == [(len(prose) + 1, licence, [], [])]
+
+
+def test_neighbouring_statements_are_each_found_with_their_differences():
+    notice = dict(templates())["MPL-2.0"]
+    changed = notice.replace("distributed", "shipped")
+    text = f"{changed} LICENSED under the very permissive MIT License. {notice} Sublicense {changed}"
+    found = sorted(licenses.license_statements(text))
+    assert [row[2] for row in found] == ["MPL-2.0", "MIT", "MPL-2.0", "MPL-2.0"]
+    assert [(row[4], row[5]) for row in found] == [
+        (["distributed"], ["shipped"]), ([], ["very", "permissive"]), ([], []), (["distributed"], ["shipped"])]
+
+
 def test_crossing_tokens_go_to_the_section_with_most_of_them():
     # Tokens end at 2, 5 and 6; the second has one byte before the edge at 3 and two behind it.
     tokens, shared = token_counts.tokens_by_section(np.array([2, 5, 6]), np.array([3, 6]))
