@@ -36,16 +36,30 @@ the Software.""",
 in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on
 an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.""",
-    "GPL-3.0": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
-option) any later version.""",
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
 the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
 }
 
+# The notice of the GNU licences: what it covers, the licence's name, its version, and the licence meant.
+GNU_NOTICE = """This {} is free software: you can redistribute it and/or modify it under the terms of the {} as published
+by the Free Software Foundation, either {} of the License, or (at your option) any later version."""
+GNU = [
+    ("program", "GNU General Public License", "version 2", "GPL-2.0"),
+    ("program", "GNU General Public License", "version 3", "GPL-3.0"),
+    ("library", "GNU Library General Public License", "version 2", "LGPL-2.0"),
+    ("library", "GNU Lesser General Public License", "version 2.1", "LGPL-2.1"),
+    ("library", "GNU Lesser General Public License", "version 3", "LGPL-3.0"),
+    ("program", "GNU Affero General Public License", "version 3", "AGPL-3.0"),
+]
+
+# Words that name a licence or its version: only in full and unbroken do they stand for it.
+NAMING = sorted({part for name in (*NAMES, *CREATIVE_COMMONS) for part in name.split(", ")}
+                | {part for _, name, version, _ in GNU for part in (name, version)} | {"v. 2.0"})
+
 
 def templates() -> list[tuple[str, str]]:
     """(licence, wording) of every statement and notice."""
     short = [(licence, statement.format(f"the {name}")) for name, licence in NAMES.items() for statement in STATEMENTS]
     creative = [(licence, statement.format(name)) for name, licence in CREATIVE_COMMONS.items() for statement in STATEMENTS]
-    return short + creative + list(NOTICES.items())
+    gnu = [(licence, GNU_NOTICE.format(*parts)) for *parts, licence in GNU]
+    return short + creative + gnu + list(NOTICES.items())

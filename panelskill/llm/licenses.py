@@ -3,7 +3,8 @@
 Around each word that speaks of rights a window of words is cut for every
 known wording, wide enough for any statement of it that holds the word.  A
 wording fits when the window has its words in order, but for one in twenty,
-with at most half as many words added.  Each statement that fits is compressed
+with at most half as many words added; words that name a licence or its version
+must stand unchanged and unbroken.  Each statement that fits is compressed
 alone and with its wording as a raw dictionary; the wording that saves the most
 bytes is reported with the differences.  What stands before and after a
 statement is searched again.
@@ -25,7 +26,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelskill.llm.license_texts import templates
+from panelskill.llm.license_texts import NAMING, templates
 from panelskill.llm.text import text_columns
 from panelskill.sources.tables import read_table
 from panelskill.storage import ship_package
@@ -53,6 +54,14 @@ class _Wording:
         self.may_add = int(ADDED_SHARE * len(self.words))
         # Words that a statement can have on either side of one of its words.
         self.reach = len(self.words) + self.may_add
+        # Positions of naming words, and of those that the next one must follow at once.
+        self.naming: set[int] = set()
+        self.unbroken: set[int] = set()
+        for name in (WORD.findall(name.lower()) for name in NAMING):
+            for k in range(len(self.words) - len(name) + 1):
+                if self.words[k:k + len(name)] == name:
+                    self.naming.update(range(k, k + len(name)))
+                    self.unbroken.update(range(k, k + len(name) - 1))
         dictionary = zstandard.ZstdCompressionDict(" ".join(self.words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self.packer = zstandard.ZstdCompressor(dict_data=dictionary)
 
@@ -70,10 +79,11 @@ class _Wording:
         after = [added]
         for k, word in enumerate(self.words):
             before, added = added, np.full_like(added, NEVER)
-            added[1:] = before[:-1]
+            if k not in self.naming:
+                added[1:] = before[:-1]
             at = np.array(spots.get(word, []), np.int64)
             added[:, at + 1] = np.minimum(added[:, at + 1], before[:, at])
-            if k + 1 < len(self.words):
+            if k + 1 < len(self.words) and k not in self.unbroken:
                 added = np.minimum.accumulate(added - steps, axis=1) + steps
             after.append(added)
         differences = np.where(added <= self.may_add, added + np.arange(self.may_miss + 1)[:, None], NEVER)
@@ -85,7 +95,7 @@ class _Wording:
             count, before = after[k][missed, at], after[k - 1]
             if at and present[at - 1] == self.words[k - 1] and before[missed, at - 1] == count:
                 at, k = at - 1, k - 1
-            elif missed and before[missed - 1, at] == count:
+            elif missed and k - 1 not in self.naming and before[missed - 1, at] == count:
                 missed, k = missed - 1, k - 1
                 missing.append(self.words[k])
             else:

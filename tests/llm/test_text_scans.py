@@ -30,6 +30,21 @@ def test_neighbouring_statements_are_each_found_with_their_differences():
         (["distributed"], ["shipped"]), ([], ["very", "permissive"]), ([], []), (["distributed"], ["shipped"])]
 
 
+def test_licences_of_one_family_are_told_apart():
+    notice = """This {} is free software{} you can redistribute it and/or modify it under the terms of the GNU {}
+    as published by the Free Software Foundation{} either version {} of the License, or (at your option) any later version."""
+    for licence, *parts in [
+        ("GPL-2.0", "program", ";", "General Public License", ";", "2"),
+        ("GPL-3.0", "program", ":", "General Public License", ",", "3"),
+        ("LGPL-2.1", "library", ";", "Lesser General Public License", ";", "2.1"),
+        ("LGPL-3.0", "program", ":", "Lesser General Public License", ",", "3"),
+        ("AGPL-3.0", "program", ":", "Affero General Public License", ",", "3"),
+    ]:
+        assert [row[2] for row in licenses.license_statements(notice.format(*parts))] == [licence]
+    unknown = [notice.format("program", ":", "General Public License", ",", "4"), "Licensed under the MIT Unlike License."]
+    assert [list(licenses.license_statements(text)) for text in unknown] == [[], []]
+
+
 def test_crossing_tokens_go_to_the_section_with_most_of_them():
     # Tokens end at 2, 5 and 6; the second has one byte before the edge at 3 and two behind it.
     tokens, shared = token_counts.tokens_by_section(np.array([2, 5, 6]), np.array([3, 6]))
