@@ -45,6 +45,26 @@ def test_licences_of_one_family_are_told_apart():
     assert [list(licenses.license_statements(text)) for text in unknown] == [[], []]
 
 
+def test_bsd_and_isc_notices_are_found():
+    two = """Redistribution and use in source and binary forms, with or without
+    modification, are permitted provided that the following conditions are met:
+    1. Redistributions of source code must retain the above copyright notice, this
+       list of conditions and the following disclaimer.
+    2. Redistributions in binary form must reproduce the above copyright notice,
+       this list of conditions and the following disclaimer in the documentation
+       and/or other materials provided with the distribution.
+    """
+    # The organisation is made up for the test.
+    three = """3. Neither the name of Example Works nor the names of its contributors may be used to endorse
+    or promote products derived from this software without specific prior written permission.
+    """
+    isc = """Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby
+    granted, provided that the above copyright notice and this permission notice appear in all copies."""
+    end = 'THIS SOFTWARE IS PROVIDED "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED.'
+    for licence, text in (("BSD-2-Clause", two), ("BSD-3-Clause", two + three), ("ISC", isc)):
+        assert [row[2] for row in licenses.license_statements(f"{text}\n{end}")] == [licence]
+
+
 def test_crossing_tokens_go_to_the_section_with_most_of_them():
     # Tokens end at 2, 5 and 6; the second has one byte before the edge at 3 and two behind it.
     tokens, shared = token_counts.tokens_by_section(np.array([2, 5, 6]), np.array([3, 6]))
