@@ -17,11 +17,11 @@ import hashlib
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelskill.llm.cuckoo import CuckooFilter
-from panelskill.llm.text import WHITE_SPACE, text_columns, utf8
+from panelskill.llm.text import WHITE_SPACE, chosen_rows, text_columns, utf8
 from panelskill.sources.tables import read_table
 from panelskill.storage import checkpointed, ship_package
 
@@ -38,11 +38,14 @@ def _digest(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(found, pa.binary()), lengths], ["digest", "length"])
 
 
+def _digest_column(text: Column) -> Column:
+    return F.arrow_udf(_digest, "struct<digest: binary, length: long>")(text)
+
+
 def text_digests(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: doc_id, the digest of its text without white space, its length in characters."""
     ship_package(docs.sparkSession)
-    digest = F.arrow_udf(_digest, "struct<digest: binary, length: long>")
-    found = text_columns(docs).select("doc_id", digest("text").alias("found"))
+    found = text_columns(docs).select("doc_id", _digest_column(F.col("text")).alias("found"))
     return found.select("doc_id", "found.digest", "found.length")
 
 
@@ -124,9 +127,9 @@ def exact_groups(docs: DataFrame) -> DataFrame:
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each distinct text, all columns kept."""
-    kept = exact_groups(docs).where("kept").select(F.col("doc_id").alias("_kept_doc_id")).distinct()
-    rows = docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept_doc_id"]), "left_semi")
-    return rows.dropDuplicates(["doc_id"])
+    index = update_index(None, checkpointed(text_digests(docs)))
+    chosen = index.select(F.bitwise_not("best.order").alias("doc_id"), F.col("digest").alias("text_key"))
+    return chosen_rows(docs, _digest_column(F.col("text").cast("string"))["digest"], chosen)
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

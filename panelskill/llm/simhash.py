@@ -25,12 +25,12 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelskill.llm.components import connected_components
 from panelskill.llm.golay import fuzzy_keys
-from panelskill.llm.text import text_columns, utf8
+from panelskill.llm.text import chosen_rows, text_columns, utf8
 from panelskill.sources.tables import read_table
 from panelskill.storage import checkpointed, ship_package
 
@@ -66,11 +66,18 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """doc_id and fingerprint of every row of ``docs``."""
     ship_package(docs.sparkSession)
+    return text_columns(docs).select("doc_id", _fingerprint_column(shingle_words))
 
+
+def _fingerprint_column(shingle_words: int) -> Column:
     def found(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(text, shingle_words) for text in utf8(texts)], pa.int64())
 
-    return text_columns(docs).select("doc_id", F.arrow_udf(found, "long")("text").alias("fingerprint"))
+    return F.arrow_udf(found, "long")("text").alias("fingerprint")
+
+
+def _text_key(text: Column) -> Column:
+    return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
 
 
 def candidate_keys(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -170,12 +177,17 @@ def fingerprint_links(distinct: DataFrame, distance: int = MAX_DISTANCE) -> Data
     return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(links, "a long, b long")
 
 
+def _with_root(distinct: DataFrame, distance: int) -> DataFrame:
+    """Add ``root``, the smallest fingerprint of the group, to a table of distinct fingerprints."""
+    roots = connected_components(fingerprint_links(distinct, distance)).select(F.col("node").alias("fingerprint"), "root")
+    return distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
     """Per row of ``docs``: doc_id, fingerprint and component_id, the smallest doc_id its links reach."""
     rows = checkpointed(fingerprints(docs, shingle_words))
     distinct = checkpointed(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    roots = connected_components(fingerprint_links(distinct, distance)).select(F.col("node").alias("fingerprint"), "root")
-    grouped = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    grouped = _with_root(distinct, distance)
     smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
     members = grouped.join(smallest, "root").select("fingerprint", "component_id")
     return rows.join(members, "fingerprint").select(
@@ -184,8 +196,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, d
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
     """``docs`` with one document of each group, the one with the smallest doc_id; columns unchanged."""
-    first = near_duplicate_groups(docs, shingle_words, distance).select(F.col("component_id").alias("_first")).distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["_first"]), "left_semi").dropDuplicates(["doc_id"])
+    ship_package(docs.sparkSession)
+    # A row without doc_id comes last.
+    member = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", _text_key(F.col("text")).alias("text_key"))
+    rows = text_columns(docs).select(member.alias("member"), _fingerprint_column(shingle_words))
+    distinct = checkpointed(rows.groupBy("fingerprint").agg(F.min("member").alias("member")))
+    first = _with_root(distinct, distance).groupBy("root").agg(F.min("member").alias("member"))
+    return chosen_rows(docs, _text_key(F.col("text").cast("string")), first.select("member.doc_id", "member.text_key"))
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

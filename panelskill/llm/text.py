@@ -31,3 +31,22 @@ def word_count(text: Column | str) -> Column:
 def text_columns(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` only, so no other column can clash with an operator's own."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+
+
+def chosen_rows(docs: DataFrame, text_key: Column, chosen: DataFrame) -> DataFrame:
+    """One whole row of ``docs`` for each row of ``chosen`` (doc_id, text_key).
+
+    Ids may be null or repeated; the key tells their texts apart.  Of several
+    rows with the same id and key the one with the longest text is taken.  Rows
+    are reduced before they are moved, so very many alike never meet in a task.
+    """
+    def identity(doc_id: Column) -> list[Column]:
+        return [F.coalesce(doc_id, F.lit(0)).alias("_id"), doc_id.isNull().alias("_no_id")]
+
+    row = F.struct(*docs.columns)
+    order = F.struct(F.coalesce(F.length(F.col("text").cast("string")), F.lit(0)), F.xxhash64(row.cast("string")))
+    keyed = docs.select(text_key.alias("_key"), *identity(F.col("doc_id").cast("long")), row.alias("_row"), order.alias("_order"))
+    names = ["_key", "_id", "_no_id"]
+    rows = keyed.groupBy(*names).agg(F.max_by("_row", "_order").alias("_row"))
+    wanted = chosen.select(F.col("text_key").alias("_key"), *identity(F.col("doc_id")))
+    return rows.join(wanted, names, "left_semi").select("_row.*")

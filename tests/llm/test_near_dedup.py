@@ -74,3 +74,13 @@ def test_components_of_chains_stars_and_nothing(spark):
     assert {row["node"]: row["root"] for row in found} == want and len(found) == len(want)
     assert components.connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
     assert simhash.near_duplicate_groups(documents(spark, [])).count() == 0
+
+
+def test_groups_without_an_id_or_with_a_shared_one_are_all_kept(spark):
+    texts = [sentences(k, 60) for k in range(200, 206)]
+    ids = [None, None, 7, 7, 0, 5]
+    rows = [(doc_id, text, None, None, 0) for doc_id, text in zip(ids, texts)]
+    rows += [(None, texts[0], None, None, 0), (None, texts[4], None, None, 0), (3, texts[5].upper(), None, None, 0)]
+    kept = simhash.drop_near_duplicates(documents(spark, rows, clashing=True)).collect()
+    want = [*zip(texts[:5], ids), (texts[5].upper(), 3)]
+    assert sorted((row["text"], row["doc_id"] or -1) for row in kept) == sorted((text, doc_id or -1) for text, doc_id in want)
