@@ -12,15 +12,16 @@ narrow range per source are ever sorted.  The cut is one rank per source, and
 whether a document is taken follows from its own row and its source's cut.
 
 Defined results: a null text has no words; null is a source of its own; a
-source without words is targeted at 0 and taken 0 times; rows sharing a doc_id
-draw the same odds; the same input and seed give the same mix.
+source without words is targeted at 0 and taken 0 times; rows draw
+their odds by doc_id and text, so only those that share both are taken or left
+together; the same input and seed give the same mix.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelskill.llm.text import word_count
@@ -56,9 +57,14 @@ def source_targets(sources: DataFrame, weights: Sequence[float] = WEIGHTS, max_c
     return levels.select("source", "source_size", target.alias("target"))
 
 
+def _drawn_by(rows: DataFrame) -> list[str]:
+    """The columns that tell rows apart in the draw."""
+    return [name for name in ("doc_id", "text_hash") if name in rows.columns]
+
+
 def _ranked(rows: DataFrame, seed: int) -> DataFrame:
     """Add each row's Pareto rank: its random odds over the odds of its inclusion, and the range it falls in."""
-    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 0.5) / float(2**53)
+    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *_drawn_by(rows)), 11) + 0.5) / float(2**53)
     odds = draw / (1 - draw)
     rank = F.when(F.col("share") > 0, odds * (1 - F.col("share")) / F.col("share"))
     ranked = rows.withColumn("rank", rank)
@@ -73,9 +79,9 @@ def _with_share(sources: DataFrame) -> DataFrame:
 
 def sampling_plan(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, max_copies: float = MAX_COPIES,
                   seed: int = SEED) -> DataFrame:
-    """One row per source: its size, target, certain copies, sampled share and the last rank taken.
+    """One row per source: its size, target, certain copies, sampled share and the last place taken.
 
-    ``sizes`` has doc_id, source and size.
+    ``sizes`` has doc_id, source and size, and text_hash where ids may be null or repeated.
     """
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = checkpointed(_with_share(source_targets(totals, weights, max_copies)))
@@ -91,17 +97,17 @@ def sampling_plan(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, max_copi
 
     inside = ranked.withColumnRenamed("range", "_range").withColumn("wanted", wanted)
     inside = _join_sources(inside.drop("_source"), cut).where("_range = range")
-    earlier = Window.partitionBy("source").orderBy("rank", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    place = ["rank", *_drawn_by(sizes)]
+    earlier = Window.partitionBy("source").orderBy(*place).rowsBetween(Window.unboundedPreceding, 0)
     # A row is taken when that brings the sum nearer to what is wanted.
     near = inside.withColumn("middle", F.col("before") + F.sum("size").over(earlier) - F.col("size") / 2)
-    last = near.where("middle <= wanted").groupBy("source").agg(F.max(F.struct("rank", "doc_id")).alias("last"))
+    last = near.where("middle <= wanted").groupBy("source").agg(F.max(F.struct(*place)).alias("last"))
     last = last.select(F.col("source").alias("_last_source"), "last")
     lowest = cut.select(F.col("_source").alias("_cut_source"), F.col("range").alias("cut_range"))
     return checkpointed(
         sources.join(lowest, F.col("source").eqNullSafe(F.col("_cut_source")), "left")
         .join(last, F.col("source").eqNullSafe(F.col("_last_source")), "left")
-        .select("source", "source_size", "target", "whole", "share", "cut_range",
-                F.col("last.rank").alias("last_rank"), F.col("last.doc_id").alias("last_id")))
+        .select("source", "source_size", "target", "whole", "share", "cut_range", "last"))
 
 
 def _join_sources(rows: DataFrame, sources: DataFrame) -> DataFrame:
@@ -113,23 +119,27 @@ def _join_sources(rows: DataFrame, sources: DataFrame) -> DataFrame:
 def mix_copies(sizes: DataFrame, plan: DataFrame, seed: int = SEED) -> DataFrame:
     """Add ``source_size``, ``target`` and ``copies``, how often the mix takes each row."""
     ranked = _ranked(_join_sources(sizes, plan.withColumnRenamed("source", "_source")), seed)
-    inside = (F.col("rank") < F.col("last_rank")) | (F.col("rank") == F.col("last_rank")) & (F.col("doc_id") <= F.col("last_id"))
+    # Structs are compared field by field, null first, as in the plan's order.
+    inside = F.struct("rank", *_drawn_by(sizes)) <= F.col("last")
     sampled = F.coalesce((F.col("range") < F.col("cut_range")) | inside, F.lit(False))
     copies = F.col("whole") + sampled.cast("long")
     return ranked.withColumn("copies", copies).select(*sizes.columns, "source_size", "target", "copies")
 
 
+def _keys() -> list[Column]:
+    return [F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
+            F.xxhash64(F.col("text").cast("string")).alias("text_hash")]
+
+
 def document_sizes(docs: DataFrame) -> DataFrame:
     ship_package(docs.sparkSession)
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
-                       word_count(F.col("text").cast("string")).alias("size"))
+    return docs.select(*_keys(), word_count(F.col("text").cast("string")).alias("size"))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with every row repeated as often as the mix takes it, or left out; columns unchanged."""
     plan = sampling_plan(checkpointed(document_sizes(docs)))
-    keys = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
-                       F.struct(*docs.columns).alias("row"))
+    keys = docs.select(*_keys(), F.struct(*docs.columns).alias("row"))
     taken = mix_copies(keys, plan).where("copies > 0")
     rows = taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
     return rows.select("row.*")

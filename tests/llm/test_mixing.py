@@ -64,3 +64,12 @@ def test_mixed_documents_repeat_whole_rows(spark):
     want = mixing.mix_copies(sizes, mixing.sampling_plan(sizes)).selectExpr("sum(copies)").first()[0]
     assert mixed.count() == want
     assert mixing.mixed_documents(documents(spark, [])).count() == 0
+
+
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_rows_without_an_id_of_their_own_meet_the_target(spark, doc_id):
+    made = [(doc_id, sentences(k, 10), "en", "ab"[k % 2], 0) for k in range(2000)]
+    sizes = mixing.document_sizes(documents(spark, made))
+    mix = mixing.mix_copies(sizes, mixing.sampling_plan(sizes, weights=(3.0, 1.0)))
+    taken = mix.groupBy("source").agg({"copies": "sum"}).collect()
+    assert {row["source"]: row["sum(copies)"] for row in taken} == {"a": 1500, "b": 500}
