@@ -2,6 +2,7 @@
 
 from panelskill.functions.exprs import (
     celsius,
+    correlation_from,
     harmonic,
     incidence_rate,
     log_residual,
@@ -13,6 +14,7 @@ from panelskill.functions.exprs import (
     strict_sum,
     suitability_factor,
     truth_flag,
+    varies,
 )
 from panelskill.functions.keys import (
     boundary_map_key,

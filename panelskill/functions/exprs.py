@@ -38,19 +38,32 @@ def strict_mean(c: Column | str) -> Column:
     return F.when(F.count(c) == F.count(F.lit(1)), F.avg(c))
 
 
+def varies(c: Column | str) -> Column:
+    """Whether a group holds two different values; false for an empty one.
+
+    Asks for the extremes, not the variance: merging the partial averages of a
+    constant fraction rounds, which leaves a variance slightly above zero.
+    """
+    c = _col(c)
+    return F.coalesce(F.min(c) < F.max(c), F.lit(False))
+
+
+def correlation_from(sxx: Column, syy: Column, sxy: Column, varied: Column) -> Column:
+    """Pearson correlation from sums of squares; NULL unless both sides are ``varied``."""
+    r = sxy / F.sqrt(sxx * syy)
+    return F.when(varied & (sxx * syy > 0), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+
+
 def pearson(x: Column | str, y: Column | str) -> Column:
     """Pearson correlation over rows where both values are non-NULL.
 
     Built from the pairwise co-moment aggregates, which merge across partial
-    aggregations; NULL for fewer than two pairs or zero variance on a side.
+    aggregations; NULL for fewer than two pairs or a constant side.
     """
     x, y = _col(x), _col(y)
-    n = F.regr_count(y, x)
-    sxx = F.regr_sxx(y, x)
-    syy = F.regr_syy(y, x)
-    sxy = F.regr_sxy(y, x)
-    r = sxy / F.sqrt(sxx * syy)
-    return F.when((n >= 2) & (sxx > 0) & (syy > 0), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+    both = x.isNotNull() & y.isNotNull()
+    varied = varies(F.when(both, x)) & varies(F.when(both, y))
+    return correlation_from(F.regr_sxx(y, x), F.regr_syy(y, x), F.regr_sxy(y, x), varied)
 
 
 def truth_flag(cond: Column) -> Column:

@@ -37,6 +37,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelskill.functions import correlation_from, pearson
 from panelskill.storage import written
 
 
@@ -53,12 +54,12 @@ def lag_name(value: str, k: int) -> str:
 
 
 def _pair_moments(x: str, y: str) -> dict[str, Column]:
-    """Count, means, co-moments and largest values over rows where both columns are non-NULL."""
+    """Count, means, co-moments and extremes over rows where both columns are non-NULL."""
     cx, cy = F.col(x), F.col(y)
     both = cx.isNotNull() & cy.isNotNull()
     return {
-        "x_high": F.max(F.when(both, cx)),
-        "y_high": F.max(F.when(both, cy)),
+        "x_low": F.min(F.when(both, cx)), "x_high": F.max(F.when(both, cx)),
+        "y_low": F.min(F.when(both, cy)), "y_high": F.max(F.when(both, cy)),
         "n": F.regr_count(cy, cx),
         "mx": F.regr_avgx(cy, cx),
         "my": F.regr_avgy(cy, cx),
@@ -96,9 +97,8 @@ def _merged_pearson(a: Column, b: Column) -> Column:
 
     Co-moments add with the between-set term d_x d_y n_a n_b / n, which is
     exact; NULL for fewer than two pairs or a constant side.  Whether a side is
-    constant is decided by its values: the means of a constant fraction may
+    constant is decided by its extremes: the means of a constant fraction may
     round differently in the two sets, which would leave a variance above 0.
-    Set ``a`` alone is exact: its sum of squares is 0 just when it is constant.
     """
     na, nb = F.coalesce(a["n"], F.lit(0)).cast("double"), b["n"].cast("double")
     n = na + nb
@@ -113,13 +113,11 @@ def _merged_pearson(a: Column, b: Column) -> Column:
     sxx = merged("sxx", "sxx", dx, dx)
     syy = merged("syy", "syy", dy, dy)
     sxy = merged("sxy", "sxy", dx, dy)
-    r = sxy / F.sqrt(sxx * syy)
-    varied = [
-        F.coalesce(a[f"s{side}{side}"] > 0, F.lit(False))
-        | (F.greatest(a[f"{side}_high"], b[f"{side}_high"]) > F.least(a[f"{side}_high"], b[f"{side}_low"]))
-        for side in "xy"
+    # greatest and least skip the NULLs of an empty set.
+    x_varied, y_varied = [
+        F.greatest(a[f"{side}_high"], b[f"{side}_high"]) > F.least(a[f"{side}_low"], b[f"{side}_low"]) for side in "xy"
     ]
-    return F.when((n >= 2) & varied[0] & varied[1] & (sxx > 0) & (syy > 0), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+    return correlation_from(sxx, syy, sxy, x_varied & y_varied)
 
 
 def lagged_correlations(
@@ -171,8 +169,7 @@ def lagged_correlations(
     )
 
     # 3. one aggregation per key: in-segment moments plus the edge rows.
-    same_row = {k: c for k, c in _pair_moments(value, carry).items() if k in ("n", "sxx", "syy", "sxy")}
-    aggs = [F.struct(*[c.alias(k) for k, c in same_row.items()]).alias("_m0")]
+    aggs = [pearson(value, carry).alias("r0")]
     for k in lags:
         aggs.append(F.struct(*[c.alias(m) for m, c in _pair_moments(lag_name(value, k), carry).items()])
                     .alias(f"_m{k}"))
@@ -198,16 +195,11 @@ def lagged_correlations(
     step = per_key.withColumns(crossing).drop("_edges")
     step = step.withColumns({f"_b{k}": _array_means(F.col(f"_x{k}")) for k in lags})
     step = step.withColumns({f"_c{k}": _array_moments(F.col(f"_x{k}"), F.col(f"_b{k}")) for k in lags})
-    out = [*keys, _pearson_from(F.col("_m0")).alias("r0")]
+    out = [*keys, "r0"]
     out += [_merged_pearson(F.col(f"_m{k}"), F.col(f"_c{k}")).alias(f"r{k}") for k in lags]
     return step.select(*out)
 
 
-def _pearson_from(m: Column) -> Column:
-    r = m["sxy"] / F.sqrt(m["sxx"] * m["syy"])
-    return F.when((m["n"] >= 2) & (m["sxx"] > 0) & (m["syy"] > 0), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
-
-
 def global_row_number(
     df: DataFrame, ordering: Sequence[Column], name: str = "row_number", num_partitions: int | None = None
 ) -> DataFrame:

@@ -158,16 +158,20 @@ def forecast_district_counts_approx(
     return rows.groupBy("pred_date").agg(F.approx_count_distinct("fcode", rsd).cast("long").alias("n_districts"))
 
 
-def skill_quantiles_approx(
-    spark: SparkSession, data_dir: str, probs: tuple[float, ...] = (0.1, 0.25, 0.5, 0.75, 0.9),
-    accuracy: int = 10000,
-) -> DataFrame:
-    """Approximate quantiles of district skill per horizon label (rank error <= 1/accuracy)."""
-    scored = skill_by_horizon(spark, data_dir).where(F.col("cor_obs_pred").isNotNull())
-    q = scored.groupBy("Forecast_horizon").agg(
+SUMMARY_PROBS = (0.1, 0.25, 0.5, 0.75, 0.9)
+
+
+def skill_quantiles_table(skill: DataFrame, probs: tuple[float, ...] = SUMMARY_PROBS, accuracy: int = 10000) -> DataFrame:
+    """Approximate quantiles of the scores of each horizon label (rank error <= 1/accuracy)."""
+    q = skill.where(F.col("cor_obs_pred").isNotNull()).groupBy("Forecast_horizon").agg(
         F.percentile_approx("cor_obs_pred", list(probs), accuracy).alias("_values")
     )
     return q.select(
         "Forecast_horizon",
         F.inline(F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("q"), F.col("_values").alias("value"))),
     )
+
+
+def skill_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quantiles of district skill per horizon label, for summaries over very many districts."""
+    return skill_quantiles_table(skill_by_horizon(spark, data_dir))

@@ -22,8 +22,10 @@ def test_district_counts_within_five_percent(spark, odd):
 
 def test_skill_quantiles_within_rank_tolerance(spark, odd):
     probs = (0.1, 0.25, 0.5, 0.75, 0.9)
-    got = skill.skill_quantiles_approx(spark, odd).toPandas()
-    scores = skill.skill_by_horizon(spark, odd).where("cor_obs_pred IS NOT NULL").toPandas()
+    # One stored table for both: scoring twice may merge sums in another order.
+    scored = skill.skill_by_horizon(spark, odd).checkpoint()
+    got = skill.skill_quantiles_table(scored).toPandas()
+    scores = scored.where("cor_obs_pred IS NOT NULL").toPandas()
     assert set(got["Forecast_horizon"]) == set(scores["Forecast_horizon"])
     for label, grp in scores.groupby("Forecast_horizon"):
         ordered = sorted(grp["cor_obs_pred"])

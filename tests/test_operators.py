@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from panelskill.functions import pearson
 from panelskill.operators.seasonal import fit_seasonal_poisson
 from panelskill.operators.sequence import global_row_number
 from panelskill.operators.skill import score_series
@@ -72,6 +73,17 @@ def test_skew_safe_lags_equal_plain_window_lags(spark):
                 assert (g is None and e is None) or math.isclose(g, e, rel_tol=1e-9, abs_tol=1e-12), (parts, key, g, e)
 
 
+def test_a_constant_side_has_no_correlation_however_its_rows_are_spread(spark):
+    # Fractions without an exact binary form: merged averages of equal values round.
+    rows = [(f"S{s}", f"2020-{1 + i % 12:02d}-01", f"f{i}", float((i * 7 + s) % 13), 0.1 * (s + 1)) for s in range(200) for i in range(40)]
+    schema = "fcode string, pred_date string, source_file string, pred_cases double, obs_dengue_cases double"
+    df = spark.createDataFrame(rows, schema).withColumn("pred_date", F.to_date("pred_date")).repartition(7)
+    assert df.groupBy("fcode").agg(pearson("pred_cases", "obs_dengue_cases").alias("r")).where("r IS NOT NULL").count() == 0
+    scored = score_series(df, ["fcode"])
+    assert scored.count() == 200
+    assert scored.where("coalesce(cor_obs_pred, cor_obs_pred_lag1, cor_obs_pred_lag2) IS NOT NULL").count() == 0
+
+
 def test_global_row_number_is_dense_and_ordered(spark):
     df = spark.createDataFrame([(i, float((i * 37) % 101)) for i in range(500)], "k long, v double")
     numbered = global_row_number(df, [F.col("v").desc(), F.col("k").asc()], "rn", num_partitions=9).toPandas()

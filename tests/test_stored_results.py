@@ -15,7 +15,7 @@ from panelskill.streaming import ingest
 
 def _table_folder(source: str, target) -> str:
     for name in (tables.FORECASTS, tables.DISTRICT_HISTORY, tables.DISTRICT_CLUSTERS):
-        shutil.copy(tables.table_path(source, name), tables.table_path(str(target), name))
+        shutil.copyfile(tables.table_path(source, name), tables.table_path(str(target), name))
     return str(target)
 
 
