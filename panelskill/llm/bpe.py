@@ -5,7 +5,8 @@ for a text is known from its prefixes: a token ends the encoding of a prefix
 just when it follows the last token of what precedes it, that is, when the two
 tokens' bytes on their own are encoded as these two.  For each prefix exactly
 one token does.  A piece of text thus needs one table of last tokens; appending
-bytes extends the table, and the ids are read off from its end.
+bytes extends the table, and the ids are read off from its end.  Ranks must be in
+the order in which tokens were made, each from two earlier ones.
 
 Texts are cut into pieces by the vocabulary's pattern first.  A piece never
 reaches from a visible character over white space, so after an edit only the
@@ -19,6 +20,7 @@ little-endian unsigned 32-bit integers, 4 bytes each.
 from __future__ import annotations
 
 import base64
+import math
 import os
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
@@ -35,9 +37,9 @@ from panelskill.sources.tables import read_table
 from panelskill.storage import ship_package
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-REMEMBERED_PIECES = 300_000
+REMEMBERED_PIECES = 150_000
 REMEMBERED_PAIRS = 500_000
-REMEMBERED_BYTES = 64
+REMEMBERED_LETTERS = 50
 VISIBLE = np.zeros(256, bool)
 VISIBLE[0x21:0x7F] = True
 BLANK = np.isin(np.arange(256), list(b" \t\n\r"))
@@ -56,40 +58,77 @@ class PrefixCoder:
         self._ranks = ranks
         self._pieces_of = regex.compile(pattern).findall
         self._token = dict(zip(ranks.values(), ranks))
-        self._lengths = sorted({len(token) for token in ranks}, reverse=True)
+        # Lengths of the tokens of three bytes and more, by their last three bytes.
+        self._lengths: dict[bytes, tuple[int, ...]] = {}
+        for ending, length in sorted({(token[-3:], len(token)) for token in ranks if len(token) > 2}):
+            self._lengths[ending] = (*self._lengths.get(ending, (1, 2)), length)
         self._follows: dict[tuple[int, int], bool] = {}
+        self._edges: dict[int, tuple[list, list]] = {}
         self._known: dict[str, list[int]] = {}
+        self._known_before: dict[str, list[int]] = {}
 
-    def _joined(self, raw: bytes) -> list[int]:
-        """The definition: join the neighbours of lowest joint rank, the first of equals, while there are any."""
+    def _joined(self, raw: bytes, below: float = math.inf) -> list[int]:
+        """The definition: join the neighbours of lowest joint rank, the first of equals, while one is ``below``."""
         parts = [raw[k:k + 1] for k in range(len(raw))]
         while True:
-            ranks = [self._ranks.get(a + b, len(self._token)) for a, b in zip(parts, parts[1:])]
-            lowest = min(ranks, default=len(self._token))
-            if lowest == len(self._token):
+            ranks = [self._ranks.get(a + b, math.inf) for a, b in zip(parts, parts[1:])]
+            lowest = min(ranks, default=math.inf)
+            if lowest >= below:
                 return [self._ranks[part] for part in parts]
             at = ranks.index(lowest)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
 
+    def _edge_parts(self, token: int) -> tuple[list, list]:
+        """What stands at a token's start and at its end while it is joined, each with the rank that joins it to more.
+
+        Both are empty for a token that joining never makes.
+        """
+        edges = self._edges.get(token)
+        if edges is None:
+            raw = self._token[token]
+            parts = self._joined(raw, below=token)
+            if len(parts) > 2 or len(parts) == 1 < len(raw):
+                edges = [], []
+            else:
+                edges = [(raw, math.inf)], [(raw, math.inf)]
+                for side, part in zip((0, 1), parts if len(parts) == 2 else []):
+                    (_, _), *earlier = self._edge_parts(part)[side]
+                    edges[side].extend([(self._token[part], token), *earlier])
+            self._edges[token] = edges
+        return edges
+
     def _may_follow(self, last: int, token: int) -> bool:
         """Whether ``token`` can come after ``last`` in an encoding; -1 stands for the start."""
         answer = self._follows.get((last, token))
         if answer is None:
             if len(self._follows) >= REMEMBERED_PAIRS:
                 self._follows.clear()
-            before, ids = (b"", [token]) if last < 0 else (self._token[last], [last, token])
-            answer = self._follows[last, token] = self._joined(before + self._token[token]) == ids
+            starts = self._edge_parts(token)[0]
+            ends = self._edge_parts(last)[1] if last >= 0 else []
+            # They stay apart unless two parts at the edge are joined before either is joined to its own side.
+            answer = self._follows[last, token] = bool(starts) and not any(
+                self._ranks.get(end + start, math.inf) < end_until and self._ranks[end + start] <= start_until
+                for end, end_until in ends for start, start_until in starts)
         return answer
 
     def extend(self, table: list[int], piece: bytes) -> None:
         """Complete a table of last tokens, one for each prefix of ``piece``, from those it has."""
-        for end in range(len(table) + 1, len(piece) + 1):
-            for length in self._lengths:
+        ranks, follows, lengths = self._ranks, self._follows, self._lengths
+        # The start counts as a last token, so that a token as long as its prefix needs no case of its own.
+        lasts = [-1, *table]
+        for end in range(len(lasts), len(piece) + 1):
+            for length in lengths.get(piece[max(end - 3, 0):end], (1, 2)):
                 if length <= end:
-                    token = self._ranks.get(piece[end - length:end])
-                    if token is not None and self._may_follow(table[end - length - 1] if length < end else -1, token):
-                        table.append(token)
-                        break
+                    token = ranks.get(piece[end - length:end])
+                    if token is not None:
+                        last = lasts[end - length]
+                        allowed = follows.get((last, token))
+                        if allowed is None:
+                            allowed = self._may_follow(last, token)
+                        if allowed:
+                            lasts.append(token)
+                            break
+        table[:] = lasts[1:]
 
     def read_off(self, table: list[int]) -> list[int]:
         """The ids of a piece, from its table."""
@@ -103,19 +142,21 @@ class PrefixCoder:
         """The ids of one piece; a piece that is a token is encoded as that token."""
         ids = self._known.get(piece)
         if ids is None:
-            raw = piece.encode()
-            if raw in self._ranks:
-                ids = [self._ranks[raw]]
-            else:
-                table: list[int] = []
-                self.extend(table, raw)
-                ids = self.read_off(table)
-            if len(raw) <= REMEMBERED_BYTES:
+            ids = self._known_before.get(piece) or self._new_piece_ids(piece.encode())
+            if len(piece) <= REMEMBERED_LETTERS:
                 if len(self._known) >= REMEMBERED_PIECES:
-                    self._known.clear()
+                    # Pieces that come again soon are taken over.
+                    self._known, self._known_before = {}, self._known
                 self._known[piece] = ids
         return ids
 
+    def _new_piece_ids(self, raw: bytes) -> list[int]:
+        if raw in self._ranks:
+            return [self._ranks[raw]]
+        table: list[int] = []
+        self.extend(table, raw)
+        return self.read_off(table)
+
     def encode(self, text: str) -> np.ndarray:
         ids: list[int] = []
         for piece in self._pieces_of(text):

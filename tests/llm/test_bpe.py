@@ -47,7 +47,7 @@ def test_every_prefix_has_one_last_token_and_appending_keeps_it(coder):
             coder.extend(grown, piece[:end])
             assert coder.read_off(grown) == coder._joined(piece[:end])
             if end:
-                ends = [n for n in coder._lengths if n <= end and piece[end - n:end] in coder._ranks]
+                ends = [n for n in range(1, end + 1) if piece[end - n:end] in coder._ranks]
                 fitting = [n for n in ends if coder._may_follow(whole[end - n - 1] if n < end else -1, coder._ranks[piece[end - n:end]])]
                 assert len(fitting) == 1
         assert grown == whole
