@@ -53,20 +53,16 @@ def lag_name(value: str, k: int) -> str:
     return f"{value}_lag{k}"
 
 
-def _pair_moments(x: str, y: str) -> dict[str, Column]:
+def _pair_moments(x: str, y: str) -> Column:
     """Count, means, co-moments and extremes over rows where both columns are non-NULL."""
     cx, cy = F.col(x), F.col(y)
     both = cx.isNotNull() & cy.isNotNull()
-    return {
-        "x_low": F.min(F.when(both, cx)), "x_high": F.max(F.when(both, cx)),
-        "y_low": F.min(F.when(both, cy)), "y_high": F.max(F.when(both, cy)),
-        "n": F.regr_count(cy, cx),
-        "mx": F.regr_avgx(cy, cx),
-        "my": F.regr_avgy(cy, cx),
-        "sxx": F.regr_sxx(cy, cx),
-        "syy": F.regr_syy(cy, cx),
-        "sxy": F.regr_sxy(cy, cx),
-    }
+    return F.struct(
+        F.regr_count(cy, cx).alias("n"), F.regr_avgx(cy, cx).alias("mx"), F.regr_avgy(cy, cx).alias("my"),
+        F.regr_sxx(cy, cx).alias("sxx"), F.regr_syy(cy, cx).alias("syy"), F.regr_sxy(cy, cx).alias("sxy"),
+        F.min(F.when(both, cx)).alias("x_low"), F.max(F.when(both, cx)).alias("x_high"),
+        F.min(F.when(both, cy)).alias("y_low"), F.max(F.when(both, cy)).alias("y_high"),
+    )
 
 
 def _array_means(pairs: Column) -> Column:
@@ -80,71 +76,55 @@ def _array_means(pairs: Column) -> Column:
 
 
 def _array_moments(pairs: Column, means: Column) -> Column:
-    """Second pass: co-moments about the means computed by ``_array_means``."""
+    """Second pass: what ``_pair_moments`` gives, about the means computed by ``_array_means``."""
     mx, my = means["mx"], means["my"]
     return F.struct(
         means["n"].alias("n"), mx.alias("mx"), my.alias("my"),
-        F.array_min(pairs["x"]).alias("x_low"), F.array_max(pairs["x"]).alias("x_high"),
-        F.array_min(pairs["y"]).alias("y_low"), F.array_max(pairs["y"]).alias("y_high"),
         F.aggregate(pairs, F.lit(0.0), lambda a, p: a + (p["x"] - mx) * (p["x"] - mx)).alias("sxx"),
         F.aggregate(pairs, F.lit(0.0), lambda a, p: a + (p["y"] - my) * (p["y"] - my)).alias("syy"),
         F.aggregate(pairs, F.lit(0.0), lambda a, p: a + (p["x"] - mx) * (p["y"] - my)).alias("sxy"),
+        F.array_min(pairs["x"]).alias("x_low"), F.array_max(pairs["x"]).alias("x_high"),
+        F.array_min(pairs["y"]).alias("y_low"), F.array_max(pairs["y"]).alias("y_high"),
     )
 
 
-def _merged_pearson(a: Column, b: Column) -> Column:
-    """Pearson correlation of the union of two pair sets given their moments.
+def _joined_moments(a: Column, b: Column) -> Column:
+    """Moments of the union of two pair sets: co-moments add with the between-set term d_x d_y n_a n_b / n, exactly."""
+    na, nb = a["n"].cast("double"), b["n"].cast("double")
+    dx, dy = b["mx"] - a["mx"], b["my"] - a["my"]
+    share = nb / (na + nb)
+    both = F.struct(
+        (a["n"] + b["n"]).alias("n"), (a["mx"] + dx * share).alias("mx"), (a["my"] + dy * share).alias("my"),
+        (a["sxx"] + b["sxx"] + dx * dx * na * share).alias("sxx"),
+        (a["syy"] + b["syy"] + dy * dy * na * share).alias("syy"),
+        (a["sxy"] + b["sxy"] + dx * dy * na * share).alias("sxy"),
+        *[f(a[name], b[name]).alias(name) for name, f in
+          (("x_low", F.least), ("x_high", F.greatest), ("y_low", F.least), ("y_high", F.greatest))],
+    )
+    return F.when(a["n"] == 0, b).when(b["n"] == 0, a).otherwise(both)
 
-    Co-moments add with the between-set term d_x d_y n_a n_b / n, which is
-    exact; NULL for fewer than two pairs or a constant side.  Whether a side is
-    constant is decided by its extremes: the means of a constant fraction may
-    round differently in the two sets, which would leave a variance above 0.
+
+def _correlation(m: Column) -> Column:
+    """Pearson correlation from moments; NULL without two pairs or for a constant side.
+
+    Whether a side is constant is decided by its extremes: the means of a
+    constant fraction may round differently in two sets, which would leave a
+    variance above 0.
     """
-    na, nb = F.coalesce(a["n"], F.lit(0)).cast("double"), b["n"].cast("double")
-    n = na + nb
-    dx = b["mx"] - a["mx"]
-    dy = b["my"] - a["my"]
-    w = F.try_divide(na * nb, n)
-
-    def merged(fa: str, fb: str, d1: Column, d2: Column) -> Column:
-        return (F.when(na == 0, b[fb]).when(nb == 0, a[fa])
-                .otherwise(a[fa] + b[fb] + d1 * d2 * w))
-
-    sxx = merged("sxx", "sxx", dx, dx)
-    syy = merged("syy", "syy", dy, dy)
-    sxy = merged("sxy", "sxy", dx, dy)
-    # greatest and least skip the NULLs of an empty set.
-    x_varied, y_varied = [
-        F.greatest(a[f"{side}_high"], b[f"{side}_high"]) > F.least(a[f"{side}_low"], b[f"{side}_low"]) for side in "xy"
-    ]
-    return correlation_from(sxx, syy, sxy, x_varied & y_varied)
+    return correlation_from(m["sxx"], m["syy"], m["sxy"], (m["x_low"] < m["x_high"]) & (m["y_low"] < m["y_high"]))
 
 
-def lagged_correlations(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    value: str,
-    carry: str,
-    lags: Sequence[int] = (1, 2),
-    num_partitions: int | None = None,
+def _lagged_segments(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, carry: str, lags: Sequence[int],
+    num_partitions: int | None,
 ) -> DataFrame:
-    """Per ``keys`` group: Pearson correlation of ``carry`` with ``value`` in the same row
-    (``r0``) and with ``value`` k rows earlier (``r{k}``), over complete pairs.
-
-    Lags count rows of each group in ``order`` (ascending, NULLs last); rows
-    equal in every order column must be interchangeable, so ``order`` should
-    include ``value`` and ``carry``.
-    """
-    keys, order = list(keys), list(order)
-    lags = sorted(set(int(k) for k in lags))
-    maxk = lags[-1]
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Rows cut into contiguous segments (``_part``) with lags inside them; ``_edge`` marks their first and last rows."""
+    maxk = max(lags)
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordering: list[Column] = [F.col(c).asc_nulls_last() for c in [*keys, *order]]
 
-    # 1. contiguous, balanced slices of every series (an explicit partition
-    #    count, so adaptive execution keeps the slices as cut).
+    # Contiguous, balanced slices of every series (an explicit partition
+    # count, so adaptive execution keeps the slices as cut).
     tagged = (
         df.select(*_unique([*keys, *order, value, carry]))
         .repartitionByRange(n, *ordering)
@@ -153,7 +133,7 @@ def lagged_correlations(
         .withColumn("_rid", F.monotonically_increasing_id())
     )
 
-    # 2. in-segment numbering and lags; each window group is one slice.
+    # In-segment numbering and lags; each window group is one slice.
     seg = Window.partitionBy(*keys, "_part").orderBy("_rid")
     seg_all = seg.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     local = tagged.select(
@@ -163,19 +143,14 @@ def lagged_correlations(
         *[F.lag(value, k).over(seg).alias(lag_name(value, k)) for k in lags],
     )
     is_edge = (F.col("_i") <= maxk) | (F.col("_i") > F.col("_n") - maxk)
-    rows = local.withColumn(
+    return local.withColumn(
         "_edge", F.when(is_edge, F.struct(F.col("_part").alias("p"), F.col("_i").alias("i"),
                                           F.col(value).alias("v"), F.col(carry).alias("c")))
     )
 
-    # 3. one aggregation per key: in-segment moments plus the edge rows.
-    aggs = [pearson(value, carry).alias("r0")]
-    for k in lags:
-        aggs.append(F.struct(*[c.alias(m) for m, c in _pair_moments(lag_name(value, k), carry).items()])
-                    .alias(f"_m{k}"))
-    aggs.append(F.sort_array(F.collect_list("_edge")).alias("_edges"))
-    per_key = rows.groupBy(*keys).agg(*aggs)
 
+def _with_lagged_correlations(per_key: DataFrame, lags: Sequence[int]) -> DataFrame:
+    """Add ``r{k}`` from the moments inside segments (``_m{k}``) and the edge rows of all segments in order (``_edges``)."""
     # Each step below reads the previous step's columns, so no large
     # expression is repeated inside another.
     e = F.col("_edges")
@@ -192,12 +167,67 @@ def lagged_correlations(
             lambda p: p.isNotNull() & p["x"].isNotNull() & p["y"].isNotNull(),
         )
         crossing[f"_x{k}"] = pairs
-    step = per_key.withColumns(crossing).drop("_edges")
+    step = per_key.withColumns(crossing)
     step = step.withColumns({f"_b{k}": _array_means(F.col(f"_x{k}")) for k in lags})
     step = step.withColumns({f"_c{k}": _array_moments(F.col(f"_x{k}"), F.col(f"_b{k}")) for k in lags})
-    out = [*keys, "r0"]
-    out += [_merged_pearson(F.col(f"_m{k}"), F.col(f"_c{k}")).alias(f"r{k}") for k in lags]
-    return step.select(*out)
+    step = step.withColumns({f"_a{k}": _joined_moments(F.col(f"_m{k}"), F.col(f"_c{k}")) for k in lags})
+    return step.withColumns({f"r{k}": _correlation(F.col(f"_a{k}")) for k in lags})
+
+
+def lagged_correlations(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    carry: str,
+    lags: Sequence[int] = (1, 2),
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Per ``keys`` group: Pearson correlation of ``carry`` with ``value`` in the same row
+    (``r0``) and with ``value`` k rows earlier (``r{k}``), over complete pairs.
+
+    Lags count rows of each group in ``order`` (ascending, NULLs last); rows
+    equal in every order column must be interchangeable, so ``order`` should
+    include ``value`` and ``carry``.
+    """
+    rows = _lagged_segments(df, keys, order, value, carry, lags, num_partitions)
+    per_key = rows.groupBy(*keys).agg(
+        pearson(value, carry).alias("r0"),
+        *[_pair_moments(lag_name(value, k), carry).alias(f"_m{k}") for k in lags],
+        F.sort_array(F.collect_list("_edge")).alias("_edges"),
+    )
+    return _with_lagged_correlations(per_key, lags).select(*keys, "r0", *[f"r{k}" for k in lags])
+
+
+def segment_summaries(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, carry: str, lags: Sequence[int] = (1, 2),
+) -> DataFrame:
+    """What :func:`lagged_correlations` needs to know of each ``keys`` group, to be stored and merged later.
+
+    A group is a stretch of a longer series, such as one month of it.  It has
+    a row for each slice it was cut into: moments inside the slice, and its
+    first and last rows.
+    """
+    rows = _lagged_segments(df, keys, order, value, carry, lags, None)
+    return rows.groupBy(*keys, "_part").agg(
+        _pair_moments(value, carry).alias("_m0"),
+        *[_pair_moments(lag_name(value, k), carry).alias(f"_m{k}") for k in lags],
+        F.sort_array(F.collect_list("_edge")).alias("_edges"),
+    )
+
+
+def merged_correlations(summaries: DataFrame, keys: Sequence[str], order: Sequence[str], lags: Sequence[int] = (1, 2)) -> DataFrame:
+    """:func:`lagged_correlations` of whole series, from :func:`segment_summaries` of their stretches in ``order``."""
+    names = ["_m0", *[f"_m{k}" for k in lags]]
+    in_order = F.sort_array(F.collect_list(F.struct(*order, "_part", *names, "_edges")))
+    series = summaries.groupBy(*keys).agg(in_order.alias("_s"))
+
+    def total(name: str) -> Column:
+        moments = F.col("_s")[name]
+        return F.aggregate(F.slice(moments, F.lit(2), F.size(moments)), moments[0], _joined_moments)
+
+    per_key = series.select(*keys, *[total(name).alias(name) for name in names], F.flatten(F.col("_s")["_edges"]).alias("_edges"))
+    return _with_lagged_correlations(per_key, lags).select(*keys, _correlation(F.col("_m0")).alias("r0"), *[f"r{k}" for k in lags])
 
 
 def global_row_number(

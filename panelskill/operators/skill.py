@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelskill.functions import truth_flag
-from panelskill.operators.sequence import lagged_correlations
+from panelskill.operators.sequence import lagged_correlations, merged_correlations
 
 HORIZON_3M = "3 months"
 OBS = "obs_dengue_cases"
@@ -22,6 +22,7 @@ PRED = "pred_cases"
 # Row order of a district's forecasts for the lags: target month, then file,
 # then values, so the result does not depend on how files were stacked.
 SKILL_ORDER = ("pred_date", "source_file", PRED, OBS)
+SKILL_LAGS = (1, 2)
 SKILL_COLUMNS = ("cor_obs_pred", "cor_obs_pred_lag1", "cor_obs_pred_lag2", "unlagged_better")
 
 
@@ -32,8 +33,15 @@ def horizon_rows(forecasts: DataFrame, horizon: str = HORIZON_3M) -> DataFrame:
 
 def score_series(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Correlations of observed with predicted, at lags 0, 1 and 2, per ``keys`` group."""
-    keys = list(keys)
-    corr = lagged_correlations(rows, keys=keys, order=SKILL_ORDER, value=OBS, carry=PRED, lags=(1, 2))
+    return _lag_test(lagged_correlations(rows, keys=keys, order=SKILL_ORDER, value=OBS, carry=PRED, lags=SKILL_LAGS), keys)
+
+
+def score_segments(summaries: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The same scores, from stored summaries of each group's stretches in ``order``."""
+    return _lag_test(merged_correlations(summaries, keys, order, SKILL_LAGS), keys)
+
+
+def _lag_test(corr: DataFrame, keys: Sequence[str]) -> DataFrame:
     scored = corr.select(
         *keys,
         F.col("r0").alias("cor_obs_pred"),

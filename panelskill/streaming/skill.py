@@ -1,63 +1,78 @@
 """District skill and the scorecard kept current as forecast files land.
 
 A district's lags follow its forecasts' order (target month, file, values),
-not their arrival, so a late file changes the lags of the rows around it.
-Each micro-batch therefore (1) appends its rows to the stored fact table,
-(2) finds the districts it touches, (3) rescores exactly those districts from
-all their stored rows with the same skew-safe scoring as the batch job, and
-(4) commits a new version of the stored table in which only those districts'
-rows are replaced.  Facts are committed before results, each under the batch
-number, so a batch replayed after a failure neither duplicates rows nor
-loses a district.
+not their arrival, so a late file changes the lags of the rows around it.  That
+order starts with the target month, so the rows of a district and month are one
+segment of it, and a segment can be summed up: the sums behind its correlations
+and its first and last rows.  Each micro-batch
+
+1. appends its rows to the stored facts, in files of few target months each,
+2. sums up anew just the segments it touches, from the facts of their months,
+3. rescores the districts it touches from the summaries of their segments.
+
+Summaries and results are appended too, under the batch's number, and the
+newest of each segment or district counts.  Every step is committed under the
+batch number, in this order, so a batch replayed after a failure neither
+duplicates rows nor loses a district.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from panelskill.operators.skill import HORIZON_3M, OBS, PRED, district_skill_table
+from panelskill.operators.sequence import segment_summaries
+from panelskill.operators.skill import HORIZON_3M, OBS, PRED, SKILL_COLUMNS, SKILL_LAGS, SKILL_ORDER, horizon_rows, score_segments
 from panelskill.plans.profiles import SCORECARD_COLUMNS, district_profile_table, scorecard_table
 from panelskill.sources import tables
 from panelskill.streaming.commits import CommitLog
 
-FACT_COLUMNS = ("source_file", "fcode", "Forecast_horizon", "pred_date", PRED, OBS)
-FACT_SCHEMA = T.StructType([f for f in tables.FORECAST_SCHEMA.fields if f.name in FACT_COLUMNS])
+MONTH, BATCH = "_month", "_batch"
+# Rows without a target month come last in a district's order.
+NO_MONTH = "9999-12-01"
+FACT_SCHEMA = T.StructType([
+    *[f for f in tables.FORECAST_SCHEMA.fields if f.name in ("fcode", *SKILL_ORDER)], T.StructField(MONTH, T.DateType()),
+])
 SKILL_SCHEMA = T.StructType([
     T.StructField("fcode", T.StringType()),
-    T.StructField("cor_obs_pred", T.DoubleType()),
-    T.StructField("cor_obs_pred_lag1", T.DoubleType()),
-    T.StructField("cor_obs_pred_lag2", T.DoubleType()),
-    T.StructField("unlagged_better", T.IntegerType()),
+    *[T.StructField(name, T.IntegerType() if name == "unlagged_better" else T.DoubleType()) for name in SKILL_COLUMNS],
 ])
 
-Rescore = Callable[[DataFrame], DataFrame]
+
+def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that the last batch to touch their key wrote."""
+    last = F.max(BATCH).over(Window.partitionBy(*keys))
+    return rows.withColumn("_last", last).where(F.col(BATCH) == F.col("_last")).drop("_last", BATCH)
 
 
 def _start(
-    spark: SparkSession, landing_dir: str, store_dir: str, table: str, schema: T.StructType,
-    rescore: Rescore, horizon: str, available_now: bool,
+    spark: SparkSession, landing_dir: str, store_dir: str, table: str, finish: Callable[[DataFrame], DataFrame],
+    horizon: str, available_now: bool,
 ) -> StreamingQuery:
-    facts = CommitLog(spark, f"{store_dir}/facts")
-    results = CommitLog(spark, f"{store_dir}/{table}")
+    facts, segments, results = (CommitLog(spark, f"{store_dir}/{name}") for name in ("facts", "segments", table))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         if results.committed(batch_id):
             return
-        rows = tables.clean_forecasts(batch).where(
-            (F.col("Forecast_horizon") == F.lit(horizon)) & F.col("fcode").isNotNull()
-        ).select(*FACT_COLUMNS).persist()
+        numbered = F.lit(batch_id).cast("long").alias(BATCH)
+        month = F.coalesce(F.trunc("pred_date", "month"), F.lit(NO_MONTH).cast("date"))
+        rows = horizon_rows(tables.clean_forecasts(batch), horizon).withColumn(MONTH, month).select(*FACT_SCHEMA.names).persist()
         try:
-            facts.commit(batch_id, rows)
-            touched = rows.select("fcode").distinct()
-            history = facts.read_all(FACT_SCHEMA).join(touched, "fcode", "left_semi")
-            fresh = rescore(history)
-            kept = results.read_latest(schema).join(touched, "fcode", "left_anti")
-            results.commit(batch_id, kept.unionByName(fresh.select(*schema.fieldNames())))
+            facts.commit(batch_id, rows.repartitionByRange(MONTH).sortWithinPartitions(MONTH))
+            touched = rows.select("fcode", MONTH).distinct()
+            # As many as the calendar has; files of other months are skipped by their statistics.
+            months = [row[MONTH] for row in touched.select(MONTH).distinct().collect()]
+            stored = facts.read_all(FACT_SCHEMA).where(F.col(MONTH).isin(months)).join(touched, ["fcode", MONTH], "left_semi")
+            summaries = segment_summaries(stored, ["fcode", MONTH], SKILL_ORDER, OBS, PRED, SKILL_LAGS)
+            segments.commit(batch_id, summaries.select("*", numbered))
+            known = segments.read_all(T.StructType([*summaries.schema, T.StructField(BATCH, T.LongType())]))
+            known = _newest(known, ["fcode", MONTH])
+            scores = score_segments(known.join(touched.select("fcode").distinct(), "fcode", "left_semi"), ["fcode"], [MONTH])
+            results.commit(batch_id, finish(scores).select("*", numbered))
         finally:
             rows.unpersist()
 
@@ -70,16 +85,20 @@ def _start(
     return writer.start()
 
 
+def _read(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    stored = CommitLog(spark, folder).read_all(T.StructType([*schema, T.StructField(BATCH, T.LongType())]))
+    return _newest(stored, ["fcode"])
+
+
 def start_district_skill(
     spark: SparkSession, landing_dir: str, store_dir: str, horizon: str = HORIZON_3M, available_now: bool = True,
 ) -> StreamingQuery:
     """Keep the stored per-district skill table current."""
-    return _start(spark, landing_dir, store_dir, "skill", SKILL_SCHEMA,
-                  lambda rows: district_skill_table(rows, horizon), horizon, available_now)
+    return _start(spark, landing_dir, store_dir, "skill", lambda scores: scores, horizon, available_now)
 
 
 def read_district_skill(spark: SparkSession, store_dir: str) -> DataFrame:
-    return CommitLog(spark, f"{store_dir}/skill").read_latest(SKILL_SCHEMA)
+    return _read(spark, f"{store_dir}/skill", SKILL_SCHEMA)
 
 
 def scorecard_schema() -> T.StructType:
@@ -99,12 +118,9 @@ def start_scorecard_upsert(
     """Keep a stored scorecard current; history and cluster tables are read from ``data_dir``."""
     profile = district_profile_table(tables.load_district_history(spark, data_dir))
     clusters = tables.load_cluster_assignments(spark, data_dir)
-
-    def rescore(rows: DataFrame) -> DataFrame:
-        return scorecard_table(district_skill_table(rows, horizon), profile, clusters)
-
-    return _start(spark, landing_dir, store_dir, "scorecard", scorecard_schema(), rescore, horizon, available_now)
+    return _start(spark, landing_dir, store_dir, "scorecard", lambda scores: scorecard_table(scores, profile, clusters),
+                  horizon, available_now)
 
 
 def read_scorecard(spark: SparkSession, store_dir: str) -> DataFrame:
-    return CommitLog(spark, f"{store_dir}/scorecard").read_latest(scorecard_schema())
+    return _read(spark, f"{store_dir}/scorecard", scorecard_schema())

@@ -14,6 +14,8 @@ TABLES = (
     "district_history",
     "district_clusters",
     "district_boundaries",
+    "forecast_deliveries",
+    "forecast_delivery_rows",
 )
 
 
