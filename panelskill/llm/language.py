@@ -5,9 +5,12 @@ word edges included) in order.  A text is compared by its own list: every
 n-gram adds the difference of its two places, or the profile's full length
 where the profile lacks it, and the language with the smallest sum wins.
 
+Profiles are compared in blocks of labels, so any number of labels fits a task.
+
 Defined results: a text that is null or has no letter is ``und`` with score 0,
 as is every text when no labelled text was given to learn from; equal sums go
-to the label that sorts first; repeated rows each get the same answer.
+to the label that sorts first; repeated rows each get the same answer; an empty
+table gives no rows.
 """
 
 from __future__ import annotations
@@ -22,11 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelskill.sources.tables import read_table
-from panelskill.storage import ship_package
+from panelskill.storage import checkpointed, ship_package, written
 
 PROFILE_SIZE = 400
-# Profiles are sent to every task; this many labels take about 3 MB.
-MAX_LANGUAGES = 1000
+# Labels compared in one pass; a task holds the places of all their n-grams, 32 MB at most.
+BLOCK_LABELS = 200
 UNKNOWN = "und"
 PART_CHARS = 2_000_000
 RESULT = T.StructType([T.StructField("lang", T.StringType()), T.StructField("score", T.DoubleType())])
@@ -76,27 +79,25 @@ def _count_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield counted(lang)
 
 
-def language_profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> dict[str, list[int]]:
-    """Each label's most frequent n-grams in order, over every labelled row (lang, text)."""
+def language_profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> DataFrame:
+    """Each label's most frequent n-grams in order (lang, grams), over every labelled row (lang, text)."""
     ship_package(labelled.sparkSession)
     rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).where(
         "lang is not null and text is not null")
     counts = rows.mapInArrow(_count_parts, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     top = counts.withColumn("place", place).where(F.col("place") <= size)
-    found = top.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "gram"))).alias("grams"))
-    profiles = found.limit(MAX_LANGUAGES + 1).collect()
-    if len(profiles) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} language labels; clean the labels first")
-    return {row["lang"]: [gram for _, gram in row["grams"]] for row in profiles}
+    return top.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "gram")))["gram"].alias("grams"))
+
 
+def language_of(text: Column | str, profiles: dict[str, list[int]], size: int) -> Column:
+    """Struct of the predicted language and a score: 1 for the profile's own order, 0 for nothing in common.
 
-def language_of(text: Column | str, profiles: dict[str, list[int]]) -> Column:
-    """Struct of the predicted language and a score: 1 for the profile's own order, 0 for nothing in common."""
+    ``size`` is the length of the longest profile.
+    """
     langs = sorted(profiles)
-    size = max([1, *map(len, profiles.values())])
     known = np.unique(np.array([gram for grams in profiles.values() for gram in grams], np.int64))
-    places = np.full((len(langs), len(known) + 1), -1, np.int32)
+    places = np.full((len(langs), len(known) + 1), -1, np.int16)
     for k, lang in enumerate(langs):
         places[k, np.searchsorted(known, profiles[lang])] = np.arange(len(profiles[lang]))
 
@@ -126,17 +127,43 @@ def held_out(doc_id: Column | str) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
 
 
-def identify_languages(docs: DataFrame) -> DataFrame:
-    """Per row of ``docs``: doc_id, held_out, lang_pred, score; learned from the labels that aren't held out."""
-    profiles = language_profiles(docs.where(~held_out("doc_id")))
-    found = docs.select("doc_id", held_out("doc_id").alias("held_out"), language_of(F.col("text").cast("string"), profiles).alias("found"))
-    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
-
-
-def keep_identified(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows that have no recognisable language."""
-    profiles = language_profiles(docs.where(~held_out("doc_id")))
-    return docs.where(language_of(F.col("text").cast("string"), profiles)["lang"] != UNKNOWN)
+def _found_in(docs: DataFrame, block_labels: int) -> DataFrame:
+    """``docs`` as column ``row``, and ``found``, the language of each; learned from the labels that aren't held out."""
+    profiles = checkpointed(language_profiles(docs.where(~held_out("doc_id"))))
+    labels, size = profiles.agg(F.count("*"), F.max(F.size("grams"))).first()
+    blocks = max(1, -(-labels // block_labels))
+    text = F.col("row.text").cast("string")
+    judged = docs.select(F.struct(*docs.columns).alias("row"))
+    for block in range(blocks):
+        part = profiles.where(F.pmod(F.xxhash64("lang"), F.lit(blocks)) == block).collect()
+        new = language_of(text, {row["lang"]: row["grams"] for row in part}, size or 1)
+        if block == 0:
+            judged = judged.withColumn("found", new)
+            continue
+        judged = written(judged, "languages").withColumn("new", new)
+        # A block without labels finds nothing.
+        closer = (F.col("new.score") > F.col("found.score")) | (F.col("found.lang") == UNKNOWN) | (
+            (F.col("new.score") == F.col("found.score")) & (F.col("new.lang") < F.col("found.lang")))
+        chosen = F.when(closer & (F.col("new.lang") != UNKNOWN), F.col("new")).otherwise(F.col("found"))
+        judged = judged.select("row", chosen.alias("found"))
+    return judged
+
+
+def identify_languages(docs: DataFrame, block_labels: int = BLOCK_LABELS) -> DataFrame:
+    """Per row of ``docs``: doc_id, held_out, lang_pred, score."""
+    return _found_in(docs.select("doc_id", "text", "lang"), block_labels).select(
+        "row.doc_id", held_out("row.doc_id").alias("held_out"), F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def keep_identified(docs: DataFrame, block_labels: int = BLOCK_LABELS) -> DataFrame:
+    """``docs`` without the rows that hold no language, and with the language found where ``lang`` is null.
+
+    Rows without a letter go.  If no row has a label to learn from, the others
+    stay as they are.
+    """
+    found = _found_in(docs, block_labels).where(F.col("row.text").cast("string").rlike(r"\p{L}"))
+    lang = F.coalesce("row.lang", F.when(F.col("found.lang") != UNKNOWN, F.col("found.lang"))).alias("lang")
+    return found.select(*[lang if name == "lang" else F.col(f"row.`{name}`") for name in docs.columns])
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

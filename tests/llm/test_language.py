@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from panelskill.llm import language
 from tests.llm.documents import documents
 
@@ -23,7 +25,46 @@ def test_held_out_labels_are_predicted(spark):
     assert found[1002]["lang_pred"] == "cc"
     assert all(0 <= row["score"] <= 1 for row in found.values())
     kept = language.keep_identified(documents(spark, rows))
-    assert kept.count() == len(rows) - 2 and kept.columns == documents(spark, []).columns
+    assert kept.columns == documents(spark, []).columns
+    langs = {row["doc_id"]: row["lang"] for row in kept.collect()}
+    assert langs == {doc_id: lang or "cc" for doc_id, _, lang, *_ in rows if doc_id not in (1000, 1001)}
+
+
+def plain_answer(value, labelled, size=language.PROFILE_SIZE):
+    """The out-of-place distance written out, over dictionaries."""
+    def ranked(texts):
+        counts = {}
+        for one in texts:
+            for word in "".join(c if c.isalpha() else " " for c in one.lower()).split():
+                padded = f" {word} "
+                for n in (1, 2, 3):
+                    for k in range(len(padded) - n + 1):
+                        gram = padded[k:k + n]
+                        if gram.strip() and (n > 1 or gram != " "):
+                            # Equal counts go by the n-gram's number: later letters weigh more, an edge is 0.
+                            key = tuple(0 if c == " " else ord(c) for c in reversed(gram.ljust(3, " ")))
+                            counts[key] = counts.get(key, 0) + 1
+        return sorted(counts, key=lambda key: (-counts[key], key))[:size]
+
+    profiles = {lang: ranked(texts) for lang, texts in labelled.items()}
+    longest, top = max(map(len, profiles.values())), ranked([value])[:max(map(len, profiles.values()))]
+    apart = {lang: sum(abs(grams.index(g) - k) if g in grams else longest for k, g in enumerate(top)) for lang, grams in profiles.items()}
+    best = min(sorted(apart), key=apart.get)
+    return best, 1 - apart[best] / (longest * len(top))
+
+
+def test_answers_equal_plain_python_for_any_number_of_labels(spark):
+    rows = [(k, text(("aa", "bb", "cc")[k % 3], k, 25), f"{('aa', 'bb', 'cc')[k % 3]}{k % 4}", None, 0) for k in range(60)]
+    docs = documents(spark, rows)
+    learned = {row["doc_id"] for row in docs.where(~language.held_out("doc_id")).collect()}
+    labelled = {}
+    for doc_id, value, lang, *_ in rows:
+        if doc_id in learned:
+            labelled.setdefault(lang, []).append(value)
+    expected = {doc_id: plain_answer(value, labelled) for doc_id, value, *_ in rows}
+    for block_labels in (200, 5, 1):
+        found = {r["doc_id"]: (r["lang_pred"], r["score"]) for r in language.identify_languages(docs, block_labels).collect()}
+        assert found == {doc_id: (lang, pytest.approx(score)) for doc_id, (lang, score) in expected.items()}, block_labels
 
 
 def test_held_out_labels_are_never_learned(spark):
@@ -36,6 +77,7 @@ def test_held_out_labels_are_never_learned(spark):
 def test_nothing_to_learn_from_and_an_empty_table(spark):
     unlabelled = documents(spark, [(1, "abc", None, None, 0)])
     assert [row["lang_pred"] for row in language.identify_languages(unlabelled).collect()] == ["und"]
+    assert [row["lang"] for row in language.keep_identified(unlabelled).collect()] == [None]
     assert language.identify_languages(documents(spark, [])).count() == 0
 
 
