@@ -2,6 +2,9 @@
 
 Each stage takes the documents that the one before kept and is written as a
 table before the next one reads it, so a lost machine costs one stage at most.
+
+Documents without labels pass like others.  Null and empty texts go in the
+first stage, repeated rows leave one row, and an empty table gives no sequence.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from panelskill.storage import new_run_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language."""
+    """Drop documents without a letter, and name the language of those that lack a label."""
     return language.keep_identified(docs)
 
 
