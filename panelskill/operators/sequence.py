@@ -53,7 +53,7 @@ def lag_name(value: str, k: int) -> str:
     return f"{value}_lag{k}"
 
 
-def _pair_moments(x: str, y: str) -> Column:
+def pair_moments(x: str, y: str) -> Column:
     """Count, means, co-moments and extremes over rows where both columns are non-NULL."""
     cx, cy = F.col(x), F.col(y)
     both = cx.isNotNull() & cy.isNotNull()
@@ -76,7 +76,7 @@ def _array_means(pairs: Column) -> Column:
 
 
 def _array_moments(pairs: Column, means: Column) -> Column:
-    """Second pass: what ``_pair_moments`` gives, about the means computed by ``_array_means``."""
+    """Second pass: what ``pair_moments`` gives, about the means computed by ``_array_means``."""
     mx, my = means["mx"], means["my"]
     return F.struct(
         means["n"].alias("n"), mx.alias("mx"), my.alias("my"),
@@ -193,7 +193,7 @@ def lagged_correlations(
     rows = _lagged_segments(df, keys, order, value, carry, lags, num_partitions)
     per_key = rows.groupBy(*keys).agg(
         pearson(value, carry).alias("r0"),
-        *[_pair_moments(lag_name(value, k), carry).alias(f"_m{k}") for k in lags],
+        *[pair_moments(lag_name(value, k), carry).alias(f"_m{k}") for k in lags],
         F.sort_array(F.collect_list("_edge")).alias("_edges"),
     )
     return _with_lagged_correlations(per_key, lags).select(*keys, "r0", *[f"r{k}" for k in lags])
@@ -210,8 +210,8 @@ def segment_summaries(
     """
     rows = _lagged_segments(df, keys, order, value, carry, lags, None)
     return rows.groupBy(*keys, "_part").agg(
-        _pair_moments(value, carry).alias("_m0"),
-        *[_pair_moments(lag_name(value, k), carry).alias(f"_m{k}") for k in lags],
+        pair_moments(value, carry).alias("_m0"),
+        *[pair_moments(lag_name(value, k), carry).alias(f"_m{k}") for k in lags],
         F.sort_array(F.collect_list("_edge")).alias("_edges"),
     )
 
@@ -322,6 +322,21 @@ def running_totals(
     return sliced_running_totals(sliced, keys, totals).drop(SLICE, SLICE_POS)
 
 
+def rows_with_lags(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, lags: Sequence[int]) -> DataFrame:
+    """``df`` with the ``value`` of k rows earlier in each group, for every k in ``lags``.
+
+    A lag is a join on the row's number, which no two rows of a group share, so
+    a large group spreads over all tasks.
+    """
+    keys = list(keys)
+    numbered = running_totals(df, keys, order, {"_n": F.lit(1)})
+    out = numbered
+    for k in lags:
+        earlier = numbered.select(*keys, (F.col("_n") + k).alias("_n"), F.col(value).alias(lag_name(value, k)))
+        out = out.join(earlier, [*keys, "_n"], "left")
+    return out.drop("_n")
+
+
 def strict_running_sum(
     df: DataFrame,
     keys: Sequence[str],

@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from panelskill.plans import skill
+from panelskill.streaming import districts
 
 
 def test_district_counts_within_five_percent(spark, odd):
@@ -20,6 +22,20 @@ def test_district_counts_within_five_percent(spark, odd):
         assert abs(got[date] - n) <= 0.05 * n, (date, got[date], n)
 
 
+def test_district_counts_after_each_landing(spark, sf0001, tmp_path):
+    rows = spark.read.parquet(f"{sf0001}/forecasts.parquet")
+    landing, store = str(tmp_path / "landing"), str(tmp_path / "store")
+    for wave in ([0, 1], [2, 3], [0]):  # the last one lands rows again
+        rows.where(F.pmod(F.xxhash64("source_file"), F.lit(4)).isin(wave)).write.mode("append").parquet(landing)
+        districts.start_district_counts(spark, landing, store).awaitTermination()
+        landed = spark.read.parquet(landing).where("Forecast_horizon = '3 months'")
+        exact = landed.groupBy("pred_date").agg(F.count_distinct(F.replace("fcode", F.lit("ED_"), F.lit(""))).alias("n"))
+        expected = {row["pred_date"]: row["n"] for row in exact.collect()}
+        found = {row["pred_date"]: row["n_districts"] for row in districts.read_district_counts(spark, store).collect()}
+        assert set(found) == set(expected)
+        assert all(abs(found[date] - n) <= 0.05 * n for date, n in expected.items())
+
+
 def test_skill_quantiles_within_rank_tolerance(spark, odd):
     probs = (0.1, 0.25, 0.5, 0.75, 0.9)
     # One stored table for both: scoring twice may merge sums in another order.
