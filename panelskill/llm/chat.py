@@ -20,7 +20,7 @@ count each.  Other columns are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 DELTA, EDIT, REGENERATE = "delta", "edit", "regenerate"
@@ -54,32 +54,47 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", "<$1|")
 
 
+def _before(order: str) -> WindowSpec:
+    return Window.partitionBy("conv_id").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def render(messages: DataFrame) -> DataFrame:
     """One row per conversation: ``formatted`` and ``mask``, the (start, length) in characters of each learned text."""
     role = F.coalesce(F.col("role"), F.lit(""))
-    head = F.concat(F.lit(START), escaped(F.regexp_replace(role, r"\n", " ")), F.lit("\n"))
-    body = escaped(F.coalesce(F.col("text"), F.lit("")))
-    turn = F.struct("message", head.alias("head"), body.alias("body"), (role == LEARNED_ROLE).alias("learned"))
-    turns = messages.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    size = F.transform("turns", lambda t: F.length(t["head"]) + F.length(t["body"]) + len(END))
-    # Where each turn starts: running sums, built by appending.
-    sized = turns.withColumn("starts", F.aggregate(
-        size, F.array(F.lit(0).cast("long")), lambda sums, n: F.concat(sums, F.array(F.element_at(sums, -1) + n))))
-    spans = F.transform("turns", lambda t, k: F.struct(
-        t["learned"].alias("learned"), (F.get("starts", k) + F.length(t["head"])).alias("start"), F.length(t["body"]).alias("length")))
-    mask = F.transform(F.filter(spans, lambda s: s["learned"]), lambda s: F.struct(s["start"], s["length"]))
-    formatted = F.concat_ws("", F.transform("turns", lambda t: F.concat(t["head"], t["body"], F.lit(END))))
-    return sized.select("conv_id", formatted.alias("formatted"), mask.alias("mask"))
+    turns = messages.select(
+        "conv_id", "message", F.concat(F.lit(START), escaped(F.regexp_replace(role, r"\n", " ")), F.lit("\n")).alias("head"),
+        escaped(F.coalesce(F.col("text"), F.lit(""))).alias("body"), (role == LEARNED_ROLE).alias("learned"))
+    earlier = F.sum(F.length("head") + F.length("body") + len(END)).over(_before("message"))
+    placed = turns.withColumn("start", F.coalesce(earlier, F.lit(0)) + F.length("head"))
+    span = F.when(F.col("learned"), F.struct("start", F.length("body").alias("length")))
+    told = F.struct("message", F.concat("head", "body", F.lit(END)).alias("text"))
+    return placed.groupBy("conv_id").agg(
+        F.concat_ws("", F.sort_array(F.collect_list(told))["text"]).alias("formatted"), F.sort_array(F.collect_list(span)).alias("mask"))
 
 
 def read_back(rendered: DataFrame) -> DataFrame:
-    """Undo :func:`render`: conv_id, ``turns`` (role, text) and ``learned``, the texts under the mask."""
-    pieces = F.filter(F.split("formatted", r"<\|im_start\|>"), lambda piece, k: k > 0)
-    turns = F.transform(pieces, lambda piece: F.struct(
-        unescaped(F.substring_index(piece, "\n", 1)).alias("role"),
-        unescaped(F.substring(piece, F.locate("\n", piece) + 1, F.length(piece) - F.locate("\n", piece) - len(END))).alias("text")))
-    learned = F.transform("mask", lambda span: unescaped(F.substring(F.col("formatted"), span["start"].cast("int") + 1, span["length"])))
-    return rendered.select("conv_id", "formatted", turns.alias("turns"), learned.alias("learned"))
+    """Undo :func:`render`: conv_id, ``turns`` (role, text), ``learned``, the texts under the mask, and ``n_chars``.
+
+    Every turn is cut out once, and a span of the mask is looked up in the turn
+    it lies in, so that the work grows with the length of a conversation only.
+    """
+    parts = rendered.select("conv_id", F.posexplode(F.split("formatted", r"<\|im_start\|>")).alias("turn", "piece"))
+    at = F.sum(F.length("piece") + len(START)).over(_before("turn")).alias("at")
+    spans = rendered.select("conv_id", F.explode("mask").alias("span")).select("conv_id", F.col("span.start").alias("at"), "span.length")
+    both = parts.select("conv_id", "piece", at).where("at is not null").unionByName(spans, allowMissingColumns=True)
+    so_far = Window.partitionBy("conv_id").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_turn = F.col("piece").isNotNull()
+    around = F.last(F.when(is_turn, F.struct("at", "piece")), ignorenulls=True).over(so_far)
+    both = both.withColumn("around", around).withColumn("line", F.locate("\n", F.col("piece")))
+    turn = F.struct("at", unescaped(F.substring_index("piece", "\n", 1)).alias("role"), unescaped(
+        F.substring(F.col("piece"), F.col("line") + 1, F.length("piece") - F.col("line") - len(END))).alias("text"))
+    start = (F.col("at") - F.col("around.at") + 1).cast("int")
+    learned = F.struct("at", unescaped(F.substring(F.col("around.piece"), start, F.col("length"))).alias("text"))
+    found = both.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(F.when(is_turn, turn))).alias("turns"),
+        F.sort_array(F.collect_list(F.when(~is_turn, learned)))["text"].alias("learned"),
+        F.sum(F.length("piece") + len(START)).alias("n_chars"))
+    return found.withColumn("turns", F.transform("turns", lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))))
 
 
 def conversation_digests(rendered: DataFrame) -> DataFrame:
@@ -90,4 +105,4 @@ def conversation_digests(rendered: DataFrame) -> DataFrame:
     return back.select(
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(told, 256).alias("turns_sha256"),
         F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"))
+        F.col("n_chars").alias("formatted_chars"))

@@ -66,7 +66,9 @@ def _merge_bucket(rows: pd.DataFrame) -> pd.DataFrame:
             best = (best["length"], None if pd.isna(order) else int(order))
             known = digest in live and digest in content
             if step == RETIRED:
-                if known:
+                if known and copies < content[digest][0]:
+                    content[digest] = (content[digest][0] - copies, content[digest][1])
+                elif known:
                     del content[digest]
                     live.delete(digest)
             elif known:
@@ -85,29 +87,30 @@ def _merge_bucket(rows: pd.DataFrame) -> pd.DataFrame:
 
 def update_index(index: DataFrame | None, arrived: DataFrame, retired: DataFrame | None = None,
                  buckets: int | None = None) -> DataFrame:
-    """The index after dropping the texts of ``retired`` and adding those of ``arrived``.
+    """The index after taking out the rows of ``retired`` and adding those of ``arrived``.
 
-    ``arrived`` and ``retired`` are tables of :func:`text_digests`.  An index
-    keeps its number of buckets, so pass the same ``buckets`` on later updates;
-    by default it follows from the number of arrivals.
+    ``arrived`` and ``retired`` are tables of :func:`text_digests`.  A text goes
+    when its last copy is retired; until then its entry keeps the row it has.
+    The number of buckets grows with the index, whose entries move to match.
     """
     spark = arrived.sparkSession
     if buckets is None:
-        buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), arrived.count() // ENTRIES_PER_BUCKET + 1)
+        entries = arrived.count() + (0 if index is None else index.count())
+        buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), entries // ENTRIES_PER_BUCKET + 1)
+    bucket = F.pmod(F.xxhash64("digest"), F.lit(buckets)).cast("int")
 
     def changes(digests: DataFrame, change: str) -> DataFrame:
         # The bitwise complement turns the smallest doc_id into the largest value.
         best = F.struct(F.col("length"), F.bitwise_not("doc_id").alias("order"))
         summed = digests.groupBy("digest", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).alias("salt")).agg(
             F.count("*").alias("copies"), F.max(best).alias("best"))
-        bucket = F.pmod(F.xxhash64("digest"), F.lit(buckets)).cast("int")
         return summed.select(bucket.alias("bucket"), "digest", "copies", "best", F.lit(change).alias("change"))
 
     rows = changes(arrived, ARRIVED)
     if retired is not None:
         rows = rows.unionByName(changes(retired, RETIRED))
     if index is not None:
-        rows = rows.unionByName(index.withColumn("change", F.lit(None).cast("string")))
+        rows = rows.unionByName(index.withColumns({"bucket": bucket, "change": F.lit(None).cast("string")}))
     return rows.groupBy("bucket").applyInPandas(_merge_bucket, INDEX_SCHEMA)
 
 
