@@ -58,7 +58,10 @@ def test_a_file_delivered_again_is_stored_once(spark, tmp_path):
 def test_a_district_without_panel_rows_gets_a_status(spark, sf0001):
     panel = tables.load_climate_panel(spark, sf0001)
     one = panel.select("fcode").distinct().orderBy("fcode").limit(1)
-    districts = one.union(spark.createDataFrame([("NOWHERE",)], "fcode string"))
-    fits = latent.fit_districts(panel.join(one, "fcode", "left_semi"), districts)
+    districts = one.union(spark.createDataFrame([("NOWHERE",), ("EARLIER",)], "fcode string"))
+    rows = panel.join(one, "fcode", "left_semi")
+    # A district whose every month lies before the start date.
+    earlier = rows.withColumns({"fcode": F.lit("EARLIER"), "date": F.add_months("date", -12 * 40)})
+    fits = latent.fit_districts(rows.unionByName(earlier), districts)
     status = {row["fcode"]: row["status"] for row in fits.where("kind = 'criteria'").collect()}
-    assert len(status) == 2 and status["NOWHERE"] == "no_data"
+    assert len(status) == 3 and status["NOWHERE"] == status["EARLIER"] == "no_data"
