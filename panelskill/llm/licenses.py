@@ -1,13 +1,15 @@
 """Find licence statements by conditional compression.
 
 Around each word that speaks of rights a window of words is cut for every
-known wording, wide enough for any statement of it that holds the word.  A
-wording fits when the window has its words in order, but for one in twenty,
-with at most half as many words added; words that name a licence or its version
-must stand unchanged and unbroken.  Each statement that fits is compressed
-alone and with its wording as a raw dictionary; the wording that saves the most
-bytes is reported with the differences.  What stands before and after a
-statement is searched again.
+known wording, wide enough for any statement of it that holds the word.  The
+window is compressed alone and with the wording as a raw dictionary, and the
+licences are ranked by the most bytes that one of their wordings saves.  Down
+that ranking, the first licence confirmed word by word is reported, with the
+differences from the wording that has most of its words there.  A wording is
+confirmed when the window has its words in order, but for one in twenty, with at
+most half as many words added; words that name a licence or its version must
+stand unchanged and unbroken.  What stands before and after a statement is
+searched again.
 
 Defined results: a null or empty text has no statement and gives no row;
 repeated rows are each reported; a text of any length is searched whole,
@@ -129,24 +131,35 @@ def _window(text: str, at: int, low: int, high: int, reach: int) -> tuple[list[r
         width *= 2
 
 
+def ranked_wordings(present: list[str], middle: int) -> list[tuple[int, _Wording, int]]:
+    """Bytes saved, wording and first word of its window around ``present[middle]``; the most saved come first."""
+    plain, known, _ = _known()
+    ranked, alone = [], {}
+    for wording in known:
+        left = max(0, middle - wording.reach)
+        raw = " ".join(present[left:middle + wording.reach + 1]).encode()
+        if wording.reach not in alone:
+            alone[wording.reach] = len(plain.compress(raw))
+        ranked.append((alone[wording.reach] - len(wording.packer.compress(raw)), wording, left))
+    return sorted(ranked, key=lambda row: -row[0])
+
+
 def _best(text: str, at: int, low: int, high: int) -> tuple | None:
     """A statement near ``at``: start, length, licence, bytes saved, words missing and added."""
-    plain, known, reach = _known()
-    spots, middle = _window(text, at, low, high, reach)
+    spots, middle = _window(text, at, low, high, _known()[2])
     present = [spot[0].lower() for spot in spots]
-    fits = []
-    for wording in known:
-        left = max(0, middle - wording.reach)
-        if place := wording.align(present[left:middle + wording.reach + 1]):
-            first, end, missing, added = place
-            raw = " ".join(present[left + first:left + end]).encode()
-            saved = len(plain.compress(raw)) - len(wording.packer.compress(raw))
-            start = spots[left + first].start()
-            fits.append((-saved, len(missing) + len(added), wording.licence, start, spots[left + end - 1].end() - start, missing, added))
-    if not fits:
-        return None
-    saved, _, licence, start, length, missing, added = min(fits)
-    return start, length, licence, -saved, missing, added
+    ranked = ranked_wordings(present, middle)
+    for licence in dict.fromkeys(wording.licence for _, wording, _ in ranked):
+        fits = []
+        for saved, wording, left in ranked:
+            if wording.licence == licence and (place := wording.align(present[left:middle + wording.reach + 1])):
+                first, end, missing, added = place
+                start = spots[left + first].start()
+                found = start, spots[left + end - 1].end() - start, licence, saved, missing, added
+                fits.append((len(wording.words) - len(missing), -len(added), found))
+        if fits:
+            return max(fits)[2]
+    return None
 
 
 def license_statements(text: str) -> Iterator[tuple]:

@@ -2,7 +2,7 @@ import numpy as np
 
 from panelskill.llm import chat, licenses, token_counts
 from panelskill.llm.license_texts import templates
-from tests.llm.documents import sentences
+from tests.llm.documents import documents, sentences
 
 
 def test_every_known_wording_is_found_between_other_lines():
@@ -65,6 +65,35 @@ def test_bsd_and_isc_notices_are_found():
         assert [row[2] for row in licenses.license_statements(f"{text}\n{end}")] == [licence]
 
 
+def test_compression_ranks_the_wordings_and_words_confirm_the_winner(monkeypatch):
+    texts = dict(templates())
+    prose = sentences(6, 300)
+    notice = f"{prose} {texts['BSD-3-Clause']} {prose}"
+    words = [word.lower() for word in licenses.WORD.findall(notice)]
+    ranked = licenses.ranked_wordings(words, len(words) // 2)
+    assert [wording.licence for _, wording, _ in ranked][:1] == ["BSD-3-Clause"] and ranked[0][0] > ranked[-1][0]
+    # The shorter notice fits the same words with some added: only the ranking decides against it.
+    shorter = [row for row in ranked if row[1].licence == "BSD-2-Clause"]
+    assert shorter[0][1].align(words) is not None
+    monkeypatch.setattr(licenses, "ranked_wordings", lambda present, middle: shorter)
+    assert [row[2] for row in licenses.license_statements(notice)] != ["BSD-3-Clause"]
+
+
+def test_scan_equals_the_statements_put_into_the_texts(spark):
+    known = templates()
+    rows, want = [], []
+    for k in range(120):
+        licence, wording = known[k * 7 % len(known)]
+        before = sentences(k, 5 + k % 50)
+        rows.append((k, f"{before}\n{wording}\n{sentences(k + 500, 20)}" if k % 3 else before, None, None, 0))
+        if k % 3:
+            want.append((k, len(before) + 1, licence))
+    rows += [(500, None, None, None, 0), (501, "", None, None, 0), (502, "MIT License", None, None, 0)]
+    found = licenses.scan_licenses(documents(spark, rows, clashing=True)).collect()
+    assert sorted((row["doc_id"], row["start"], row["license"]) for row in found) == want
+    assert licenses.scan_licenses(documents(spark, [])).count() == 0
+
+
 def test_crossing_tokens_go_to_the_section_with_most_of_them():
     # Tokens end at 2, 5 and 6; the second has one byte before the edge at 3 and two behind it.
     tokens, shared = token_counts.tokens_by_section(np.array([2, 5, 6]), np.array([3, 6]))
