@@ -1,18 +1,23 @@
 """Mix sources to target weights by Pareto order sampling.
 
-Every source gets a target number of words.  The target over the source's own
-words says how often each of its documents is expected in the mix: the whole
-part is taken for certain, and the rest is a sample without replacement.  For
-the sample each document draws its odds at random; documents with the smallest
-random odds, divided by the odds of their inclusion, are taken until the
-source's target is met.  Inclusion odds differ between sources.
+Every source gets a target number of words.  Within a source a document is
+expected in the mix in proportion to its weight, up to a highest number of
+copies, so that the expected words add up to the target.  The whole part of that
+number is taken for certain, and the rest is the document's odds in a sample
+without replacement: each document draws random odds, and those with the
+smallest, divided by the odds of their inclusion, are taken until the source's
+target is met.
+
+Weights count in steps of a sixteenth of a doubling, about 4%, so a source has a
+few hundred of them at most however many documents it has.
 
 The order is cut by sums over ranges of the rank, so only the rows of one
 narrow range per source are ever sorted.  The cut is one rank per source, and
 whether a document is taken follows from its own row and its source's cut.
 
 Defined results: a null text has no words; null is a source of its own; a
-source without words is targeted at 0 and taken 0 times; rows draw
+source without words is targeted at 0 and taken 0 times; a document whose weight
+is null or not above 0 has weight 1; rows draw
 their odds by doc_id and text, so only those that share both are taken or left
 together; the same input and seed give the same mix.
 """
@@ -32,6 +37,8 @@ WEIGHTS = (5.0, 2.0, 1.0)
 MAX_COPIES = 3
 SEED = 20_240
 RANK_RANGES = 65_536
+WEIGHT_STEPS = 16
+MAX_DOUBLINGS = 20
 # A source's row takes about 100 bytes, so this many are safe to broadcast.
 BROADCAST_SOURCES = 50_000
 
@@ -66,36 +73,66 @@ def _ranked(rows: DataFrame, seed: int) -> DataFrame:
     """Add each row's Pareto rank: its random odds over the odds of its inclusion, and the range it falls in."""
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *_drawn_by(rows)), 11) + 0.5) / float(2**53)
     odds = draw / (1 - draw)
+    rows = _with_copies(rows, _weight_step(rows), F.col("max_copies"))
     rank = F.when(F.col("share") > 0, odds * (1 - F.col("share")) / F.col("share"))
     ranked = rows.withColumn("rank", rank)
     return ranked.withColumn("range", F.floor(F.lit(RANK_RANGES) * F.col("rank") / (1 + F.col("rank"))).cast("int"))
 
 
-def _with_share(sources: DataFrame) -> DataFrame:
-    """Split each source's expected copies into certain ones and the share of documents to sample."""
-    copies = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    return sources.withColumn("whole", F.floor(copies)).withColumn("share", copies - F.col("whole"))
+def _weight_step(rows: DataFrame) -> Column:
+    """The step a row's weight falls in; 0 stands for a weight of 1."""
+    if "weight" not in rows.columns:
+        return F.lit(0)
+    furthest = WEIGHT_STEPS * MAX_DOUBLINGS
+    step = F.round(F.log2(F.when((F.col("weight") > 0) & ~F.isnan("weight"), F.col("weight"))) * WEIGHT_STEPS)
+    return F.greatest(F.lit(-furthest), F.least(F.lit(furthest), F.coalesce(step, F.lit(0)))).cast("int")
+
+
+def _with_copies(rows: DataFrame, step: Column, max_copies: Column) -> DataFrame:
+    """Split the copies expected of each row into certain ones and the odds of one more."""
+    copies = F.least(max_copies, F.col("level") * F.pow(F.lit(2.0), step / WEIGHT_STEPS))
+    # Rounding must not turn a full document's last copy into a draw.
+    whole = F.floor(copies + 1e-9)
+    return rows.withColumn("whole", whole).withColumn("share", F.greatest(copies - whole, F.lit(0.0)))
+
+
+def source_levels(sizes: DataFrame, weights: Sequence[float], max_copies: float) -> DataFrame:
+    """One row per source: its size, target, the copies expected of weight 1, and the words left to the sample.
+
+    The level follows from the weights as the targets do from the sources': the
+    heaviest documents may be full, and the others share what is left.
+    """
+    steps = checkpointed(sizes.groupBy("source", _weight_step(sizes).alias("step")).agg(F.sum("size").alias("words")))
+    targets = source_targets(steps.groupBy("source").agg(F.sum("words").alias("source_size")), weights, max_copies)
+    joined = _join_sources(steps, checkpointed(targets.withColumnRenamed("source", "_source"))).drop("_source")
+    order = Window.partitionBy("source").orderBy(F.desc("step"))
+    heavier = F.coalesce(F.sum("words").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    weighed = F.col("words") * F.pow(F.lit(2.0), F.col("step") / WEIGHT_STEPS)
+    left = F.sum(weighed).over(order.rowsBetween(0, Window.unboundedFollowing))
+    level = F.when(left > 0, (F.col("target") - float(max_copies) * heavier) / left).otherwise(0.0)
+    levels = joined.withColumn("_level", level).withColumn("level", F.max("_level").over(Window.partitionBy("source")))
+    parts = _with_copies(levels, F.col("step"), F.lit(float(max_copies)))
+    return parts.groupBy("source", "source_size", "target", "level").agg(F.sum(F.col("share") * F.col("words")).alias("wanted"))
 
 
 def sampling_plan(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, max_copies: float = MAX_COPIES,
                   seed: int = SEED) -> DataFrame:
-    """One row per source: its size, target, certain copies, sampled share and the last place taken.
+    """One row per source: its size, target, level of copies and the last place taken.
 
-    ``sizes`` has doc_id, source and size, and text_hash where ids may be null or repeated.
+    ``sizes`` has doc_id, source and size, text_hash where ids may be null or
+    repeated, and weight where documents of one source differ in it.
     """
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    sources = checkpointed(_with_share(source_targets(totals, weights, max_copies)))
+    sources = checkpointed(source_levels(sizes, weights, max_copies).withColumn("max_copies", F.lit(float(max_copies))))
     plan = sources.withColumnRenamed("source", "_source")
     ranked = _ranked(_join_sources(sizes, plan), seed).where("share > 0")
-    wanted = F.col("target") - F.col("whole") * F.col("source_size")
 
-    ranges = ranked.groupBy("source", "range").agg(F.sum("size").alias("words"), F.first(wanted).alias("wanted"))
+    ranges = ranked.groupBy("source", "range").agg(F.sum("size").alias("words"), F.first("wanted").alias("wanted"))
     up_to = F.sum("words").over(Window.partitionBy("source").orderBy("range"))
     cut = ranges.withColumn("before", up_to - F.col("words")).where("before <= wanted").groupBy("source").agg(
         F.max(F.struct("range", "before")).alias("cut"))
     cut = checkpointed(cut.select(F.col("source").alias("_source"), "cut.range", "cut.before"))
 
-    inside = ranked.withColumnRenamed("range", "_range").withColumn("wanted", wanted)
+    inside = ranked.withColumnRenamed("range", "_range")
     inside = _join_sources(inside.drop("_source"), cut).where("_range = range")
     place = ["rank", *_drawn_by(sizes)]
     earlier = Window.partitionBy("source").orderBy(*place).rowsBetween(Window.unboundedPreceding, 0)
@@ -107,7 +144,7 @@ def sampling_plan(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, max_copi
     return checkpointed(
         sources.join(lowest, F.col("source").eqNullSafe(F.col("_cut_source")), "left")
         .join(last, F.col("source").eqNullSafe(F.col("_last_source")), "left")
-        .select("source", "source_size", "target", "whole", "share", "cut_range", "last"))
+        .select("source", "source_size", "target", "level", "max_copies", "cut_range", "last"))
 
 
 def _join_sources(rows: DataFrame, sources: DataFrame) -> DataFrame:
@@ -131,22 +168,28 @@ def _keys() -> list[Column]:
             F.xxhash64(F.col("text").cast("string")).alias("text_hash")]
 
 
-def document_sizes(docs: DataFrame) -> DataFrame:
+def document_sizes(docs: DataFrame, weight: Column | None = None) -> DataFrame:
     ship_package(docs.sparkSession)
-    return docs.select(*_keys(), word_count(F.col("text").cast("string")).alias("size"))
+    given = [] if weight is None else [weight.cast("double").alias("weight")]
+    return docs.select(*_keys(), word_count(F.col("text").cast("string")).alias("size"), *given)
 
 
-def mixed_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with every row repeated as often as the mix takes it, or left out; columns unchanged."""
-    plan = sampling_plan(checkpointed(document_sizes(docs)))
-    keys = docs.select(*_keys(), F.struct(*docs.columns).alias("row"))
+def mixed_documents(docs: DataFrame, weight: Column | None = None) -> DataFrame:
+    """``docs`` with every row repeated as often as the mix takes it, or left out; columns unchanged.
+
+    ``weight``, computed from the columns of ``docs``, says which documents of a source are taken more often.
+    """
+    plan = sampling_plan(checkpointed(document_sizes(docs, weight)))
+    given = [] if weight is None else [weight.cast("double").alias("weight")]
+    keys = docs.select(*_keys(), *given, F.struct(*docs.columns).alias("row"))
     taken = mix_copies(keys, plan).where("copies > 0")
     rows = taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
     return rows.select("row.*")
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words the mix takes of every document."""
-    sizes = checkpointed(document_sizes(read_table(spark, tables_dir, "documents")))
+    """How many words the mix takes of every document; within a source, longer texts are taken more often."""
+    docs = read_table(spark, tables_dir, "documents")
+    sizes = checkpointed(document_sizes(docs, F.log2(F.length("text") + 2)))
     mix = mix_copies(sizes, sampling_plan(sizes))
     return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")

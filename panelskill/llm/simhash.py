@@ -10,7 +10,9 @@ or one long segment has three or more and all else at most one.  So a pair
 shares a Golay key of both long segments; or a Golay key of one and the whole
 short one; or one long segment whole.  Only distinct fingerprints get keys,
 every pair under a key is verified, and a task passes on only as many links as
-it takes to hold its groups together.
+it takes to hold its groups together.  A key with very many fingerprints is put
+off by the task that meets it: its fingerprints are dealt into slices, and every
+two slices are compared in a task of their own.
 
 Defined results: a text that is null or has no word has fingerprint zero,
 which is linked like any other; a text with fewer words than a shingle is one
@@ -42,6 +44,8 @@ LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvw
 BLOCK = 50_000
 # Rows under one key are compared in squares of this side.
 SIDE = 2_000
+# Fingerprints under one key that a single task compares; also the size of a slice of more.
+LARGEST_KEY = 20_000
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -150,31 +154,70 @@ def _close_pairs(keys: np.ndarray, values: np.ndarray, distance: int) -> Iterato
                 yield group[i:i + SIDE][a[different]], group[j:j + SIDE][b[different]]
 
 
-def fingerprint_links(distinct: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
-    """Links (a, b) that join the same groups as all pairs of fingerprints within ``distance`` bits."""
-    if distance > MAX_DISTANCE:
-        raise ValueError(f"the keys find pairs of up to {MAX_DISTANCE} differing bits")
+def _compared(keyed: DataFrame, distance: int, largest: float) -> DataFrame:
+    """Links (a, b) between fingerprints under the same key; those of a key with more than ``largest`` are
+    returned as they are, in ``a`` and ``key``."""
 
-    def links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows(links: list[tuple[int, int]], keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+        a, b = zip(*links) if links else ((), ())
+        return pa.RecordBatch.from_arrays([
+            pa.array([*a, *values.view(np.int64).tolist()], pa.int64()),
+            pa.array([*b, *[None] * len(keys)], pa.int64()),
+            pa.array([*[None] * len(a), *keys.tolist()], pa.int64()),
+        ], ["a", "b", "key"])
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups = _Groups()
         last_keys, last_values = np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        put_off = -1
 
         def linked(keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-            found = [pair for a, b in _close_pairs(keys, values, distance)
+            _, at, sizes = np.unique(keys, return_inverse=True, return_counts=True)
+            large = sizes[at] > largest
+            found = [pair for a, b in _close_pairs(keys[~large], values[~large], distance)
                      for pair in zip(a.view(np.int64).tolist(), b.view(np.int64).tolist()) if groups.join(*pair)]
-            columns = list(zip(*found)) or [(), ()]
-            return pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in columns], ["a", "b"])
+            return rows(found, keys[large], values[large])
 
         for batch in batches:
-            keys = np.concatenate((last_keys, batch.column(0).to_numpy(zero_copy_only=False)))
-            values = np.concatenate((last_values, batch.column(1).to_numpy(zero_copy_only=False).view(np.uint64)))
+            keys = batch.column(0).to_numpy(zero_copy_only=False)
+            values = batch.column(1).to_numpy(zero_copy_only=False).view(np.uint64)
+            more = np.searchsorted(keys, put_off, "right")
+            if more:
+                yield rows([], keys[:more], values[:more])
+            keys, values = np.concatenate((last_keys, keys[more:])), np.concatenate((last_values, values[more:]))
             whole = np.searchsorted(keys, keys[-1]) if len(keys) else 0  # the last key may go on in the next batch
             last_keys, last_values = keys[whole:], values[whole:]
             yield linked(keys[:whole], values[:whole])
+            if len(last_keys) > largest:
+                put_off = last_keys[0]
+                yield rows([], last_keys, last_values)
+                last_keys, last_values = last_keys[:0], last_values[:0]
         yield linked(last_keys, last_values)
 
+    return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "a long, b long, key long")
+
+
+def _slice_pairs(keyed: DataFrame, size: int) -> DataFrame:
+    """Deal each key's fingerprints into slices of about ``size``; every two slices meet under a key of their own."""
+    slices = keyed.groupBy("key").agg((F.floor(F.count("*") / size) + 1).alias("slices"))
+    own, other = F.pmod(F.xxhash64("fingerprint"), F.col("slices")), F.col("other")
+    dealt = keyed.join(slices, "key").withColumn("own", own).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1))).where("own != other")
+    pair = F.xxhash64("key", F.least("own", other), F.greatest("own", other))
+    return dealt.select(F.shiftrightunsigned(pair, 1).alias("key"), "fingerprint")
+
+
+def fingerprint_links(distinct: DataFrame, distance: int = MAX_DISTANCE, largest: int = LARGEST_KEY) -> DataFrame:
+    """Links (a, b) that join the same groups as all pairs of fingerprints within ``distance`` bits."""
+    if distance > MAX_DISTANCE:
+        raise ValueError(f"the keys find pairs of up to {MAX_DISTANCE} differing bits")
     keyed = distinct.select("fingerprint").mapInArrow(_key_rows, "key long, fingerprint long")
-    return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(links, "a long, b long")
+    found = checkpointed(_compared(keyed, distance, largest))
+    links = found.where("key is null").select("a", "b")
+    put_off = found.where("key is not null").select("key", F.col("a").alias("fingerprint"))
+    if put_off.isEmpty():
+        return links
+    return links.unionByName(_compared(_slice_pairs(put_off, largest), distance, float("inf")).select("a", "b"))
 
 
 def _with_root(distinct: DataFrame, distance: int) -> DataFrame:

@@ -73,3 +73,33 @@ def test_rows_without_an_id_of_their_own_meet_the_target(spark, doc_id):
     mix = mixing.mix_copies(sizes, mixing.sampling_plan(sizes, weights=(3.0, 1.0)))
     taken = mix.groupBy("source").agg({"copies": "sum"}).collect()
     assert {row["source"]: row["sum(copies)"] for row in taken} == {"a": 1500, "b": 500}
+
+
+def test_documents_of_a_source_are_taken_by_their_weight(spark):
+    weight = [0.5, 1.0, 2.0, 64.0]
+    made = [(k, "a" if k % 10 else "b", 1 + k % 3, weight[k // 10 % 4]) for k in range(40_000)]
+    sizes = spark.createDataFrame(made, "doc_id long, source string, size long, weight double")
+    mix = mixing.mix_copies(sizes, mixing.sampling_plan(sizes, weights=(1.0, 1.0))).where("source = 'a'")
+    words, copies = {}, {}
+    for row in mix.collect():
+        words[row["weight"]] = words.get(row["weight"], 0) + row["size"]
+        copies.setdefault(row["weight"], []).append(row["copies"])
+        target = row["target"]
+    # Share out by bisection on the level, documents of the largest weight being full.
+    low, high = 0.0, 100.0
+    for _ in range(100):
+        level = (low + high) / 2
+        low, high = (level, high) if sum(n * min(3, level * w) for w, n in words.items()) < target else (low, level)
+    assert set(copies[64.0]) <= {min(3, int(64 * level)), min(3, int(64 * level) + 1)}
+    for w, taken in copies.items():
+        assert sum(taken) / len(taken) == pytest.approx(min(3, level * w), abs=0.03)
+    assert abs(mix.selectExpr("sum(size * copies)").first()[0] - target) <= 3
+
+
+def test_odd_weights_count_as_one(spark):
+    rows = [(k, "a" if k % 2 else "b", 1, (None, 0.0, -3.0, float("nan"), 1.0)[k % 5]) for k in range(3000)]
+    sizes = spark.createDataFrame(rows, "doc_id long, source string, size long, weight double")
+    plain = sizes.drop("weight")
+    found = [mixing.mix_copies(table, mixing.sampling_plan(table, weights=(3.0, 1.0))).select("doc_id", "copies").collect()
+             for table in (sizes, plain)]
+    assert sorted(found[0]) == sorted(found[1])

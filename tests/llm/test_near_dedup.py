@@ -84,3 +84,24 @@ def test_groups_without_an_id_or_with_a_shared_one_are_all_kept(spark):
     kept = simhash.drop_near_duplicates(documents(spark, rows, clashing=True)).collect()
     want = [*zip(texts[:5], ids), (texts[5].upper(), 3)]
     assert sorted((row["text"], row["doc_id"] or -1) for row in kept) == sorted((text, doc_id or -1) for text, doc_id in want)
+
+
+def test_fingerprints_of_a_large_key_are_compared_in_slices_with_the_same_groups(spark):
+    rng = np.random.default_rng(5)
+    # All share the low 23 bits, and so a key; every third differs from the one before in few bits.
+    values = rng.integers(0, 2**40, 1500, dtype=np.int64) << 23 | 77
+    for k in range(2, 1500, 3):
+        values[k] = values[k - 1] ^ (1 << int(rng.integers(23, 43))) ^ (1 << int(rng.integers(43, 63)))
+    values = np.unique(values)
+    distinct = spark.createDataFrame([(int(value),) for value in values], "fingerprint long").repartition(5)
+    want = {frozenset(pair) for pair in zip(*(values[at].tolist() for at in np.nonzero(
+        np.triu(np.bitwise_count((values[:, None] ^ values[None]).view(np.uint64)) <= 4, 1))))}
+    pairs = simhash._slice_pairs(distinct.selectExpr("1L as key", "fingerprint"), 200)
+    assert pairs.groupBy("key").count().count() == 8 * 7 // 2
+    groups = []
+    for largest in (200, 10_000):
+        links = simhash.fingerprint_links(distinct, largest=largest)
+        assert {frozenset(row) for row in links.collect()} <= want
+        groups.append({row["node"]: row["root"] for row in components.connected_components(links).collect()})
+    assert groups[0] == groups[1]
+    assert len(want) >= 499 and all(groups[0][a] == groups[0][b] for a, b in want)
