@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+import numpy as np
+
 SLOTS = 4
 MAX_MOVES = 200
+FILLED = 0.9
 
 
 class CuckooFilter:
@@ -14,7 +17,8 @@ class CuckooFilter:
     A digest leaves a 16-bit fingerprint in one of two groups of four slots;
     either group follows from the other and the fingerprint, so fingerprints
     can move without their digest.  A full filter is rebuilt at twice its size
-    from the digests stored beside it.
+    from the stored digests.  Where those are not at hand it reports every
+    digest from then on, until it is built anew.
     """
 
     def __init__(self, expected: int = 64):
@@ -22,10 +26,33 @@ class CuckooFilter:
 
     def _clear(self, expected: int) -> None:
         groups = 16
-        while groups * SLOTS * 0.9 < expected:
+        while groups * SLOTS * FILLED < expected:
             groups *= 2
         self.groups: list[list[int]] = [[] for _ in range(groups)]
         self.mask = groups - 1
+        self.saturated = False
+
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> CuckooFilter:
+        """The filter that :meth:`to_bytes` stored."""
+        found = cls()
+        found.saturated = not stored
+        if stored:
+            slots = np.frombuffer(stored, "<u2").reshape(-1, SLOTS)
+            found.groups = [[mark for mark in group if mark] for group in slots.tolist()]
+            found.mask = len(found.groups) - 1
+        return found
+
+    def to_bytes(self) -> bytes:
+        """Two bytes for each slot; nothing for a filter that has to be built anew."""
+        if self.saturated:
+            return b""
+        return np.array([group + [0] * (SLOTS - len(group)) for group in self.groups], "<u2").tobytes()
+
+    def has_room(self, digests: int) -> bool:
+        """Whether so many more digests fit."""
+        held = sum(map(len, self.groups))
+        return not self.saturated and held + digests <= FILLED * SLOTS * len(self.groups)
 
     def _place(self, digest: bytes) -> tuple[int, int, int]:
         mark = int.from_bytes(digest[-2:], "little") or 1
@@ -37,7 +64,7 @@ class CuckooFilter:
 
     def __contains__(self, digest: bytes) -> bool:
         mark, first, second = self._place(digest)
-        return mark in self.groups[first] or mark in self.groups[second]
+        return self.saturated or mark in self.groups[first] or mark in self.groups[second]
 
     def _try(self, digest: bytes) -> bool:
         mark, first, second = self._place(digest)
@@ -55,9 +82,12 @@ class CuckooFilter:
                 return True
         return False
 
-    def insert(self, digest: bytes, stored: Iterable[bytes]) -> None:
+    def insert(self, digest: bytes, stored: Iterable[bytes] | None) -> None:
         """Add ``digest``; on overflow rebuild from ``stored``, which already holds it."""
-        if self._try(digest):
+        if self.saturated or self._try(digest):
+            return
+        if stored is None:
+            self.saturated = True
             return
         keys = list(stored)
         size = 2 * SLOTS * len(self.groups)
@@ -69,5 +99,7 @@ class CuckooFilter:
 
     def delete(self, digest: bytes) -> None:
         """Remove a digest that was inserted before."""
+        if self.saturated:
+            return
         mark, first, second = self._place(digest)
         (self.groups[first] if mark in self.groups[first] else self.groups[second]).remove(mark)

@@ -1,9 +1,10 @@
 """Exact deduplication of texts through a bucketed index of live digests.
 
 Texts are equal when they are identical after deleting white space.  The index
-holds one entry per distinct text, bucketed by digest.  In each bucket a
-cuckoo filter answers most look-ups; a hit is verified against the digests
-stored in the bucket before it counts.
+holds one entry per distinct text, bucketed by digest, and a cuckoo filter for
+each bucket.  A digest that its filter doesn't report is new, so nothing is
+read for it; one that is reported is verified against the bucket's content
+before it counts.
 
 Defined results: a null text counts as empty; empty texts equal each other;
 rows that share a doc_id are separate copies; a row without doc_id is kept
@@ -13,6 +14,9 @@ only where no copy has one; an empty table gives an empty result.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable
+from operator import itemgetter
+from typing import NamedTuple
 
 import pandas as pd
 import pyarrow as pa
@@ -28,8 +32,8 @@ from panelskill.storage import checkpointed, ship_package
 ENTRIES_PER_BUCKET = 200_000
 # Copies of one text are summed in this many parts before they meet in their bucket.
 SALTS = 16
-INDEX_SCHEMA = "bucket int, digest binary, copies long, best struct<length: long, order: long>"
-ARRIVED, RETIRED = "arrived", "retired"
+SETTLED_SCHEMA = "bucket int, digest binary, copies long, best struct<length: long, order: long>, slots binary"
+FILTER, STORED, RETIRED, ARRIVED = "filter", "stored", "retired", "arrived"
 
 
 def _digest(texts: pa.Array) -> pa.Array:
@@ -54,64 +58,161 @@ def _merged(a: tuple, b: tuple) -> tuple:
     return max(a, b, key=lambda best: (best[0], best[1] is not None, best[1] or 0))
 
 
-def _merge_bucket(rows: pd.DataFrame) -> pd.DataFrame:
-    """Apply a bucket's retirements, then its arrivals, to its stored entries."""
-    content: dict[bytes, tuple[int, tuple]] = {}
-    live = CuckooFilter(len(rows))
-    bucket = int(rows["bucket"].iloc[0])
-    for step in (None, RETIRED, ARRIVED):
-        part = rows[rows["change"].isna()] if step is None else rows[rows["change"] == step]
-        for digest, copies, best in zip(part["digest"], part["copies"], part["best"]):
-            order = best["order"]
-            best = (best["length"], None if pd.isna(order) else int(order))
-            known = digest in live and digest in content
-            if step == RETIRED:
-                if known and copies < content[digest][0]:
-                    content[digest] = (content[digest][0] - copies, content[digest][1])
-                elif known:
-                    del content[digest]
-                    live.delete(digest)
-            elif known:
-                count, kept = content[digest]
-                content[digest] = (count + copies, _merged(kept, best))
-            else:
-                content[digest] = (copies, best)
-                live.insert(digest, content)
+def _placed(content: list[list], digests: Iterable[bytes]) -> dict[bytes, int]:
+    """Where ``content`` holds each of ``digests``, for those that it does hold."""
+    wanted = set(digests)
+    return {entry[0]: place for place, entry in enumerate(content) if entry[0] in wanted}
+
+
+def _entries(rows: pd.DataFrame, kind: str) -> list[list]:
+    part = rows[rows["kind"] == kind]
+    best = [(b["length"], None if pd.isna(b["order"]) else int(b["order"])) for b in part["best"]]
+    return [list(entry) for entry in zip(part["digest"], part["copies"], best)]
+
+
+def _settle_bucket(rows: pd.DataFrame) -> pd.DataFrame:
+    """Apply a bucket's retirements, then its arrivals; returns its changed content and its filter.
+
+    A digest that the filter doesn't report is new and is stored without a
+    look at the content.  Only reported ones are sought there.
+    """
+    content = _entries(rows, STORED)
+    filters = rows.loc[rows["kind"] == FILTER, "slots"]
+    whole = filters.empty
+    live = CuckooFilter(len(rows)) if whole else CuckooFilter.from_bytes(filters.iloc[0])
+    if whole:
+        for digest, _, _ in content:
+            live.insert(digest, map(itemgetter(0), content))
+
+    retired = [entry for entry in _entries(rows, RETIRED) if entry[0] in live]
+    places = _placed(content, map(itemgetter(0), retired))
+    for digest, copies, _ in retired:
+        if digest in places:
+            content[places[digest]][1] -= copies
+    for entry in content:
+        if entry[1] <= 0:
+            live.delete(entry[0])
+    content = [entry for entry in content if entry[1] > 0]
+
+    def store(entry: list) -> None:
+        content.append(entry)
+        live.insert(entry[0], map(itemgetter(0), content) if whole else None)
+
+    reported = []
+    for entry in _entries(rows, ARRIVED):
+        if entry[0] in live:
+            reported.append(entry)
+        else:
+            store(entry)
+    places = _placed(content, map(itemgetter(0), reported))
+    for entry in reported:
+        if entry[0] in places:
+            known = content[places[entry[0]]]
+            known[1:] = known[1] + entry[1], _merged(known[2], entry[2])
+        else:
+            places[entry[0]] = len(content)
+            store(entry)
     return pd.DataFrame({
-        "bucket": pd.Series([bucket] * len(content), dtype="int32"),
-        "digest": list(content),
-        "copies": [copies for copies, _ in content.values()],
-        "best": pd.Series([{"length": int(length), "order": order} for _, (length, order) in content.values()], dtype=object),
+        "bucket": pd.Series([rows["bucket"].iloc[0]] * (len(content) + 1), dtype="int32"),
+        "digest": [digest for digest, _, _ in content] + [None],
+        "copies": pd.Series([copies for _, copies, _ in content] + [None], dtype="Int64"),
+        "best": pd.Series([{"length": int(length), "order": order} for _, _, (length, order) in content] + [None], dtype=object),
+        "slots": pd.Series([None] * len(content) + [live.to_bytes()], dtype=object),
     })
 
 
-def update_index(index: DataFrame | None, arrived: DataFrame, retired: DataFrame | None = None,
-                 buckets: int | None = None) -> DataFrame:
+def _reported(changes: pd.DataFrame, filters: pd.DataFrame) -> pd.DataFrame:
+    """The digests of a bucket's changes that its filter reports; a null stands for its whole content."""
+    digests = changes["digest"].unique()
+    live = None if filters.empty else CuckooFilter.from_bytes(filters["slots"].iloc[0])
+    if len(digests) == 0:
+        found = []
+    elif live is None or not live.has_room(len(digests)):
+        found = [None]
+    else:
+        found = [digest for digest in digests if digest in live]
+    bucket = (filters if changes.empty else changes)["bucket"].iloc[0]
+    return pd.DataFrame({"bucket": pd.Series([bucket] * len(found), dtype="int32"), "digest": pd.Series(found, dtype=object)})
+
+
+class DigestIndex(NamedTuple):
+    """The live texts of a collection, as two tables that can be stored and read back.
+
+    ``entries`` has a row for each distinct text: digest, copies, and the best
+    copy's length and complemented doc_id.  ``filters`` has a row for each
+    bucket: its number, the number of buckets and the slots of its filter.
+    """
+
+    entries: DataFrame
+    filters: DataFrame
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("digest"), F.lit(buckets)).cast("int")
+
+
+def _summed_changes(digests: DataFrame, kind: str, buckets: int) -> DataFrame:
+    # The bitwise complement turns the smallest doc_id into the largest value.
+    best = F.struct(F.col("length"), F.bitwise_not("doc_id").alias("order"))
+    summed = digests.groupBy("digest", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).alias("salt")).agg(
+        F.count("*").alias("copies"), F.max(best).alias("best"))
+    return summed.select(_bucket(buckets).alias("bucket"), "digest", "copies", "best", F.lit(kind).alias("kind"))
+
+
+def content_to_read(index: DigestIndex, changes: DataFrame) -> DataFrame:
+    """What ``changes`` (bucket, digest) need of the index's content: bucket, and digest or null for all of the bucket.
+
+    These are the digests that the filters report, and whole buckets whose
+    filter is missing or has too little room and so is built anew.
+    """
+    pairs = changes.select("bucket", "digest").groupBy("bucket").cogroup(index.filters.groupBy("bucket"))
+    return pairs.applyInPandas(_reported, "bucket int, digest binary")
+
+
+def update_index(index: DigestIndex | None, arrived: DataFrame, retired: DataFrame | None = None,
+                 buckets: int | None = None) -> DigestIndex:
     """The index after taking out the rows of ``retired`` and adding those of ``arrived``.
 
     ``arrived`` and ``retired`` are tables of :func:`text_digests`.  A text goes
     when its last copy is retired; until then its entry keeps the row it has.
-    The number of buckets grows with the index, whose entries move to match.
+    Stored filters tell which entries an update has to read; the others stay as
+    they are.  When the index outgrows its buckets, all are built anew.
     """
     spark = arrived.sparkSession
+    stored_buckets, entries = (None, 0) if index is None else (index.filters.agg(F.max("buckets")).first()[0], index.entries.count())
     if buckets is None:
-        entries = arrived.count() + (0 if index is None else index.count())
-        buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), entries // ENTRIES_PER_BUCKET + 1)
-    bucket = F.pmod(F.xxhash64("digest"), F.lit(buckets)).cast("int")
-
-    def changes(digests: DataFrame, change: str) -> DataFrame:
-        # The bitwise complement turns the smallest doc_id into the largest value.
-        best = F.struct(F.col("length"), F.bitwise_not("doc_id").alias("order"))
-        summed = digests.groupBy("digest", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).alias("salt")).agg(
-            F.count("*").alias("copies"), F.max(best).alias("best"))
-        return summed.select(bucket.alias("bucket"), "digest", "copies", "best", F.lit(change).alias("change"))
-
-    rows = changes(arrived, ARRIVED)
+        entries += arrived.count()
+        buckets = stored_buckets
+        if buckets is None or entries > 2 * ENTRIES_PER_BUCKET * buckets:
+            buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), entries // ENTRIES_PER_BUCKET + 1)
+
+    rows = _summed_changes(arrived, ARRIVED, buckets)
     if retired is not None:
-        rows = rows.unionByName(changes(retired, RETIRED))
+        rows = rows.unionByName(_summed_changes(retired, RETIRED, buckets))
+    untouched = None
     if index is not None:
-        rows = rows.unionByName(index.withColumns({"bucket": bucket, "change": F.lit(None).cast("string")}))
-    return rows.groupBy("bucket").applyInPandas(_merge_bucket, INDEX_SCHEMA)
+        content = index.entries.withColumn("bucket", _bucket(buckets))
+        if buckets == stored_buckets:
+            rows = checkpointed(rows)
+            needed = checkpointed(content_to_read(index, rows))
+            digests = needed.where("digest is not null").select("digest")
+            whole = needed.where("digest is null").select("bucket")
+            filters = index.filters.join(whole, "bucket", "left_anti").join(rows.select("bucket").distinct(), "bucket", "left_semi")
+            rows = rows.unionByName(filters.select("bucket", "slots", F.lit(FILTER).alias("kind")), allowMissingColumns=True)
+            untouched = DigestIndex(
+                content.join(digests, "digest", "left_anti").join(whole, "bucket", "left_anti").drop("bucket"),
+                index.filters.join(rows.select("bucket").distinct(), "bucket", "left_anti"))
+            content = content.join(digests, "digest", "left_semi").unionByName(content.join(whole, "bucket", "left_semi"))
+        rows = rows.unionByName(content.withColumn("kind", F.lit(STORED)), allowMissingColumns=True)
+    if "slots" not in rows.columns:
+        rows = rows.withColumn("slots", F.lit(None).cast("binary"))
+    settled = checkpointed(rows.groupBy("bucket").applyInPandas(_settle_bucket, SETTLED_SCHEMA))
+    changed = DigestIndex(
+        settled.where("digest is not null").select("digest", "copies", "best"),
+        settled.where("digest is null").select("bucket", F.lit(buckets).alias("buckets"), "slots"))
+    if untouched is None:
+        return changed
+    return DigestIndex(*(old.unionByName(new) for old, new in zip(untouched, changed)))
 
 
 def exact_groups(docs: DataFrame) -> DataFrame:
@@ -121,7 +222,7 @@ def exact_groups(docs: DataFrame) -> DataFrame:
     the smallest doc_id.
     """
     digests = checkpointed(text_digests(docs))
-    index = update_index(None, digests).select(
+    index = update_index(None, digests).entries.select(
         "digest", F.bitwise_not("best.order").alias("keep_id"), F.col("copies").alias("group_size"))
     return digests.join(index, "digest").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
@@ -131,7 +232,7 @@ def exact_groups(docs: DataFrame) -> DataFrame:
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each distinct text, all columns kept."""
     index = update_index(None, checkpointed(text_digests(docs)))
-    chosen = index.select(F.bitwise_not("best.order").alias("doc_id"), F.col("digest").alias("text_key"))
+    chosen = index.entries.select(F.bitwise_not("best.order").alias("doc_id"), F.col("digest").alias("text_key"))
     return chosen_rows(docs, _digest_column(F.col("text").cast("string"))["digest"], chosen)
 
 
