@@ -41,6 +41,12 @@ DELIVERED_ROW_SCHEMA = T.StructType([
 ADDITION_SCHEMA = T.StructType([*DELIVERY_SCHEMA, T.StructField("n_arrived", T.LongType())])
 
 
+def _summed(additions: DataFrame) -> DataFrame:
+    """One row for each delivery, from what several batches added to it."""
+    about = [F.max(name).alias(name) for name in DELIVERY_SCHEMA.names[1:]]
+    return additions.groupBy("delivery_id").agg(*about, F.sum("n_arrived").alias("n_arrived"))
+
+
 def start_deliveries(
     spark: SparkSession, log_dir: str, rows_dir: str, store_dir: str, available_now: bool = True,
 ) -> StreamingQuery:
@@ -53,6 +59,7 @@ def start_deliveries(
         rows_log.commit(batch_id, batch.where("is_row").select(*DELIVERED_ROW_SCHEMA.names))
         about = [F.max(name).alias(name) for name in DELIVERY_SCHEMA.names[1:]]
         additions_log.commit(batch_id, batch.groupBy("delivery_id").agg(*about, F.count_if("is_row").alias("n_arrived")))
+        additions_log.merge(ADDITION_SCHEMA, _summed)
 
     log = spark.readStream.schema(DELIVERY_SCHEMA).parquet(log_dir).withColumn("is_row", F.lit(False))
     rows = spark.readStream.schema(DELIVERED_ROW_SCHEMA).parquet(rows_dir).withColumn("is_row", F.lit(True))
@@ -67,9 +74,7 @@ def start_deliveries(
 
 def read_deliveries(spark: SparkSession, store_dir: str) -> DataFrame:
     """Every logged delivery with its declared and arrived rows, and whether it is complete and in force."""
-    additions = CommitLog(spark, f"{store_dir}/additions").read_all(ADDITION_SCHEMA)
-    about = [F.max(name).alias(name) for name in DELIVERY_SCHEMA.names[1:]]
-    deliveries = additions.groupBy("delivery_id").agg(*about, F.sum("n_arrived").alias("n_arrived")).where("source_file is not null")
+    deliveries = _summed(CommitLog(spark, f"{store_dir}/additions").read_all(ADDITION_SCHEMA)).where("source_file is not null")
     deliveries = deliveries.withColumn("complete", F.col("n_arrived") == F.col("n_rows"))
     newest = deliveries.where("complete").groupBy("source_file").agg(F.max(F.struct("delivered_at", "delivery_id")).alias("newest"))
     newest = newest.select(F.col("newest.delivery_id").alias("delivery_id"), F.lit(True).alias("in_force"))

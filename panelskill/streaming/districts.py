@@ -30,6 +30,7 @@ def start_district_counts(
     def add(batch: DataFrame, batch_id: int) -> None:
         rows = horizon_rows(clean_forecasts(batch), horizon)
         log.commit(batch_id, rows.groupBy("pred_date").agg(F.hll_sketch_agg("fcode", F.lit(REGISTERS_LOG2)).alias("districts")))
+        log.merge(SKETCH_SCHEMA, lambda sketches: sketches.groupBy("pred_date").agg(F.hll_union_agg("districts").alias("districts")))
 
     writer = (
         spark.readStream.schema(FORECAST_SCHEMA).parquet(landing_dir).writeStream

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelskill.sources import forecast_files
 from panelskill.sources.tables import FORECAST_LINE_SCHEMA
-from panelskill.streaming.commits import CommitLog
+from panelskill.streaming.commits import BUCKET, CommitLog, bucket_of, in_buckets_of, ordered_by
 
 ROW_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType()),
@@ -32,7 +32,7 @@ REJECT_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
     T.StructField("reason", T.StringType()),
 ])
-FILE_SCHEMA = T.StructType([T.StructField("file_path", T.StringType())])
+FILE_SCHEMA = T.StructType([T.StructField("file_path", T.StringType()), T.StructField(BUCKET, T.IntegerType())])
 
 
 def start_ingest(spark: SparkSession, landing_dir: str, store_dir: str, available_now: bool = True) -> StreamingQuery:
@@ -43,14 +43,16 @@ def start_ingest(spark: SparkSession, landing_dir: str, store_dir: str, availabl
     def ingest(batch: DataFrame, batch_id: int) -> None:
         if files_log.committed(batch_id):
             return
-        done = files_log.read_all(FILE_SCHEMA)
+        # Of all files ever ingested, only those in the buckets of the batch's own are read.
+        done = in_buckets_of(files_log.read_all(FILE_SCHEMA), batch, "file_path")
         # A file delivered again in the same batch brings the same lines again.
         new_lines = batch.join(done, "file_path", "left_anti").dropDuplicates(["file_path", "line_no"]).persist()
         try:
             classified = forecast_files.classify_lines(new_lines)
             rows_log.commit(batch_id, forecast_files.accepted_rows(classified))
             rejects_log.commit(batch_id, forecast_files.rejected_lines(classified))
-            files_log.commit(batch_id, new_lines.select("file_path").distinct())
+            files_log.commit(batch_id, new_lines.select("file_path", bucket_of("file_path").alias(BUCKET)).distinct())
+            files_log.merge(FILE_SCHEMA, lambda files: ordered_by(files, BUCKET))
         finally:
             new_lines.unpersist()
 

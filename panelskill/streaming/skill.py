@@ -11,7 +11,9 @@ and its first and last rows.  Each micro-batch
 3. rescores the districts it touches from the summaries of their segments.
 
 Summaries and results are appended too, under the batch's number, and the
-newest of each segment or district counts.  Every step is committed under the
+newest of each segment or district counts.  Folders of several batches are
+merged now and then, which drops the older ones, and a batch reads the buckets
+of its own districts only.  Every step is committed under the
 batch number, in this order, so a batch replayed after a failure neither
 duplicates rows nor loses a district.
 """
@@ -29,7 +31,7 @@ from panelskill.operators.sequence import segment_summaries
 from panelskill.operators.skill import HORIZON_3M, OBS, PRED, SKILL_COLUMNS, SKILL_LAGS, SKILL_ORDER, horizon_rows, score_segments
 from panelskill.plans.profiles import SCORECARD_COLUMNS, district_profile_table, scorecard_table
 from panelskill.sources import tables
-from panelskill.streaming.commits import CommitLog
+from panelskill.streaming.commits import BUCKET, CommitLog, bucket_of, in_buckets_of, ordered_by
 
 MONTH, BATCH = "_month", "_batch"
 # Rows without a target month come last in a district's order.
@@ -46,7 +48,11 @@ SKILL_SCHEMA = T.StructType([
 def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that the last batch to touch their key wrote."""
     last = F.max(BATCH).over(Window.partitionBy(*keys))
-    return rows.withColumn("_last", last).where(F.col(BATCH) == F.col("_last")).drop("_last", BATCH)
+    return rows.withColumn("_last", last).where(F.col(BATCH) == F.col("_last")).drop("_last")
+
+
+def _numbered(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema, T.StructField(BATCH, T.LongType()), T.StructField(BUCKET, T.IntegerType())])
 
 
 def _start(
@@ -58,7 +64,7 @@ def _start(
     def update(batch: DataFrame, batch_id: int) -> None:
         if results.committed(batch_id):
             return
-        numbered = F.lit(batch_id).cast("long").alias(BATCH)
+        numbered = F.lit(batch_id).cast("long").alias(BATCH), bucket_of("fcode").alias(BUCKET)
         month = F.coalesce(F.trunc("pred_date", "month"), F.lit(NO_MONTH).cast("date"))
         rows = horizon_rows(tables.clean_forecasts(batch), horizon).withColumn(MONTH, month).select(*FACT_SCHEMA.names).persist()
         try:
@@ -68,11 +74,15 @@ def _start(
             months = [row[MONTH] for row in touched.select(MONTH).distinct().collect()]
             stored = facts.read_all(FACT_SCHEMA).where(F.col(MONTH).isin(months)).join(touched, ["fcode", MONTH], "left_semi")
             summaries = segment_summaries(stored, ["fcode", MONTH], SKILL_ORDER, OBS, PRED, SKILL_LAGS)
-            segments.commit(batch_id, summaries.select("*", numbered))
-            known = segments.read_all(T.StructType([*summaries.schema, T.StructField(BATCH, T.LongType())]))
-            known = _newest(known, ["fcode", MONTH])
+            segments.commit(batch_id, summaries.select("*", *numbered))
+            known = in_buckets_of(segments.read_all(_numbered(summaries.schema)), touched, "fcode")
+            known = _newest(known, ["fcode", MONTH]).drop(BATCH, BUCKET)
             scores = score_segments(known.join(touched.select("fcode").distinct(), "fcode", "left_semi"), ["fcode"], [MONTH])
-            results.commit(batch_id, finish(scores).select("*", numbered))
+            scored = finish(scores)
+            results.commit(batch_id, scored.select("*", *numbered))
+            facts.merge(FACT_SCHEMA, lambda stored: ordered_by(stored, MONTH))
+            segments.merge(_numbered(summaries.schema), lambda stored: ordered_by(_newest(stored, ["fcode", MONTH]), BUCKET))
+            results.merge(_numbered(scored.schema), lambda stored: ordered_by(_newest(stored, ["fcode"]), BUCKET))
         finally:
             rows.unpersist()
 
@@ -86,8 +96,7 @@ def _start(
 
 
 def _read(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    stored = CommitLog(spark, folder).read_all(T.StructType([*schema, T.StructField(BATCH, T.LongType())]))
-    return _newest(stored, ["fcode"])
+    return _newest(CommitLog(spark, folder).read_all(_numbered(schema)), ["fcode"]).drop(BATCH, BUCKET)
 
 
 def start_district_skill(

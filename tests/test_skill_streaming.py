@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from panelskill.operators import skill
 from panelskill.sources.tables import FORECAST_SCHEMA, clean_forecasts
+from panelskill.streaming import commits
 from panelskill.streaming import skill as skill_stream
 
 
@@ -34,8 +35,9 @@ def scores(df):
     return {row["fcode"]: tuple(row[name] for name in skill.SKILL_COLUMNS) for row in df.collect()}
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_skill_after_each_run_equals_skill_scored_at_once(spark, tmp_path, seed):
+@pytest.mark.parametrize("seed, merge_after", [(1, 8), (2, 2)])
+def test_skill_after_each_run_equals_skill_scored_at_once(spark, tmp_path, monkeypatch, seed, merge_after):
+    monkeypatch.setattr(commits, "MERGE_AFTER", merge_after)
     rows = invented_forecasts(spark, seed)
     landing, store = str(tmp_path / "landing"), str(tmp_path / "store")
     for wave in range(4):
