@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from panelskill.plans import skill
-from panelskill.streaming import districts
+from panelskill.streaming import commits, districts
 
 
 def test_district_counts_within_five_percent(spark, odd):
@@ -22,7 +22,8 @@ def test_district_counts_within_five_percent(spark, odd):
         assert abs(got[date] - n) <= 0.05 * n, (date, got[date], n)
 
 
-def test_district_counts_after_each_landing(spark, sf0001, tmp_path):
+def test_district_counts_after_each_landing(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(commits, "MERGE_AFTER", 2)
     rows = spark.read.parquet(f"{sf0001}/forecasts.parquet")
     landing, store = str(tmp_path / "landing"), str(tmp_path / "store")
     for wave in ([0, 1], [2, 3], [0]):  # the last one lands rows again
