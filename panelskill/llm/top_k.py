@@ -113,11 +113,13 @@ def _beside(vectors: DataFrame, queries: DataFrame, work: Callable, schema: str)
     slots = int(spark.conf.get("spark.sql.shuffle.partitions"))
     blocks = queries.groupBy(F.size("vector").alias("size"), "block").agg(
         F.collect_list(F.struct("query_id", "vector", "low", "width", "wanted")).alias("q"))
-    blocks = blocks.select(
+    # The few blocks are dealt out first, so that no single task writes all copies.
+    blocks = blocks.repartition(slots).select(
         "size", F.flatten("q.vector").alias("queries"), *(F.col(f"q.{name}").alias(name) for name in ("query_id", "low", "width", "wanted")),
         F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("slot"))
     spread = vectors.select("size", "ids", "vectors", F.pmod(F.xxhash64(F.element_at("ids", 1)), F.lit(slots)).cast("int").alias("slot"))
-    return spread.join(blocks, ["size", "slot"]).mapInArrow(work, schema)
+    # Spark judges the copies by the size of one, and would send all of them through its driver as a broadcast.
+    return spread.join(blocks.hint("merge"), ["size", "slot"]).mapInArrow(work, schema)
 
 
 def top_k(queries: DataFrame, rows: DataFrame, k: int = K) -> DataFrame:

@@ -42,3 +42,14 @@ def test_very_large_components_and_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert top_k.top_k(empty, table).count() == 0
     assert top_k.top_k(table, empty).count() == 0
+
+
+def test_copies_of_the_queries_are_never_broadcast(spark):
+    rng = np.random.default_rng(5)
+    table = spark.createDataFrame([(k, rng.normal(size=8).tolist(), 0) for k in range(300)], SCHEMA)
+    vectors = top_k.scaled_vectors(table).mapInArrow(top_k._blocks, "size int, ids array<long>, vectors array<long>, longest double")
+    state = top_k.scaled_vectors(table).selectExpr(
+        "vec_id query_id", "vector", "0L block", "0L low", "1L width", "3L wanted")
+    pairs = top_k._beside(vectors, state, top_k._select, "query_id long, vec_id long, score long")
+    pairs.collect()
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
