@@ -31,7 +31,8 @@ PROFILE_SIZE = 400
 # Labels compared in one pass; a task holds the places of all their n-grams, 32 MB at most.
 BLOCK_LABELS = 200
 UNKNOWN = "und"
-PART_CHARS = 2_000_000
+# Text counted at once; its n-grams take about 60 bytes a character.
+PART_CHARS = 500_000
 RESULT = T.StructType([T.StructField("lang", T.StringType()), T.StructField("score", T.DoubleType())])
 
 
@@ -70,7 +71,8 @@ def _count_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [pa.array([lang] * len(values), pa.string()), pa.array(values.view(np.int64)), pa.array(counts, pa.int64())],
                 ["lang", "gram", "n"])
 
-        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+        for lang, value in zip(batch.column(0).to_pylist(), batch.column(1)):
+            text = value.as_py()
             parts.setdefault(lang, []).append(text)
             sizes[lang] = sizes.get(lang, 0) + len(text)
             if sizes[lang] > PART_CHARS:

@@ -1,5 +1,7 @@
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from panelskill.llm import language
@@ -87,3 +89,14 @@ def test_ngrams_stop_at_word_edges():
 
     assert sorted(map(spelled, language.ngrams("Ab, c").tolist())) == sorted(
         ["a", "b", "c", "_a", "ab", "b", "_c", "c", "_ab", "ab", "_c"])
+
+
+def test_counting_a_long_text_takes_little_memory():
+    values = [text("aa", k, 400) for k in range(50)] * 30
+    batch = pa.RecordBatch.from_arrays([pa.array(["aa"] * len(values)), pa.array(values)], ["lang", "text"])
+    language.ngrams("a")
+    tracemalloc.start()
+    counts = [part.num_rows for part in language._count_parts([batch])]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(counts) > 1 and peak < 50_000_000
