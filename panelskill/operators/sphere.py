@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from panelskill.storage import checkpointed
 
-SMALLEST_CUBES = 2**13
+# Cubes along the sphere's width, from one to the finest there are.
+FINENESS = [2**n for n in range(21)]
 # At most this much of the distance is lost to rounding.
 ROUNDING = 1e-12
 
@@ -78,6 +79,17 @@ def _cube(size: float, *steps: Column) -> Column:
     return F.struct(*[(F.floor(F.col(axis) / size) + step).alias(axis) for axis, step in zip("xyz", steps or [F.lit(0)] * 3)])
 
 
+def _first_cubes(candidates: DataFrame, k: int) -> int:
+    """The finest cubes of which those in use still hold ``k`` / 2 places on average.
+
+    Places may crowd in a small part of the sphere, so their number alone
+    doesn't tell how many share a cube.
+    """
+    used = [F.approx_count_distinct(F.xxhash64(_cube(2.0 / cubes))) for cubes in FINENESS]
+    count, *used = candidates.agg(F.count("*"), *used).first()
+    return max((cubes for cubes, n in zip(FINENESS, used) if 2 * count >= k * n), default=1)
+
+
 def nearest_places(places: DataFrame, key: str, k: int) -> DataFrame:
     """The ``k`` nearest other places (all, if fewer) of each: ``key``, neighbour, rank.
 
@@ -88,12 +100,8 @@ def nearest_places(places: DataFrame, key: str, k: int) -> DataFrame:
     # Of many places at one point only the first few can be anyone's neighbours.
     at_point = Window.partitionBy("x", "y", "z").orderBy("key")
     candidates = checkpointed(points.withColumn("_n", F.row_number().over(at_point)).where(F.col("_n") <= k + 1).drop("_n"))
-    count = points.count()
-    cubes = 1
-    while cubes < SMALLEST_CUBES and cubes**2 < count:
-        cubes *= 2
     # A cube as wide as the sphere is the last: all places are within reach of it.
-    size, looking, found = 2.0 / cubes, points, None
+    size, looking, found = 2.0 / _first_cubes(candidates, k), points, None
     nearest = Window.partitionBy("key").orderBy("distance", "neighbour")
     steps = F.array(*[F.lit(step) for step in (-1, 0, 1)])
     while True:

@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from panelskill.operators.sphere import great_circle_degrees, nearest_places, polygon_centroid
+from panelskill.operators.sphere import _first_cubes, great_circle_degrees, nearest_places, polygon_centroid
 from panelskill.plans import hotspots, skill
 from panelskill.sources import tables
 
@@ -82,3 +82,12 @@ def test_no_association_without_neighbours_or_differences(spark):
     rows = [(f"p{i}", float(i), 2.0, 0.1) for i in range(9)]
     for row in hotspots.local_association(spark.createDataFrame(rows, schema), "name", "score").collect():
         assert row["neighbour_mean"] == pytest.approx(0.1) and row["local_moran"] is None
+
+
+def test_crowded_places_are_told_apart_by_finer_cubes(spark):
+    def first(width):
+        points = spark.range(4000).selectExpr("1D x", f"{width} * (id % 63) / 63 y", f"{width} * (id DIV 63) / 63 z")
+        return _first_cubes(points, 5)
+
+    # The same places on a hundredth of the width: no more of them may share a cube.
+    assert first(0.01) >= 64 * first(1.0) / 2 and first(0.01) > 1000
