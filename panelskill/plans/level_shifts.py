@@ -15,6 +15,8 @@ SHORTEST = 12
 PENALTY = 3.0
 # Totals this close, relative to their size, count as equal.
 EQUAL = 1e-9
+# Segments are priced for this many ends at once.
+ENDS = 128
 SEGMENTS = "fcode string, segment int, first_date date, last_date date, n_values long, level double"
 
 
@@ -34,14 +36,18 @@ def best_cuts(values: np.ndarray, shortest: int = SHORTEST, penalty: float = PEN
     # The best total for each number of leading values, and the cuts that give it.
     total, cuts = np.full(n + 1, np.inf), [()] * (n + 1)
     total[0] = 0.0
-    for end in range(shortest, n + 1):
-        starts = np.arange(end - shortest + 1)
-        within = squares[end] - squares[starts] - np.square(sums[end] - sums[starts]) / (end - starts)
-        totals = total[starts] + within + price
-        equal = np.flatnonzero(totals <= totals.min() * (1 + EQUAL))
-        ways = [cuts[start] + ((int(start),) if start else ()) for start in equal]
-        cuts[end] = min(ways, key=lambda way: (len(way), way))
-        total[end] = totals[equal[ways.index(cuts[end])]]
+    for first in range(shortest, n + 1, ENDS):
+        ends = np.arange(first, min(first + ENDS, n + 1))[:, None]
+        starts = np.arange(ends[-1, 0] - shortest + 1)
+        # Starts too near an end are left out below.
+        within = squares[ends] - squares[starts] - np.square(sums[ends] - sums[starts]) / np.maximum(ends - starts, 1)
+        for end, row in zip(range(first, n + 1), within):
+            usable = end - shortest + 1
+            totals = total[:usable] + row[:usable] + price
+            equal = (totals <= totals.min() * (1 + EQUAL)).nonzero()[0].tolist()
+            ways = [cuts[start] + ((start,) if start else ()) for start in equal]
+            cuts[end] = min(ways, key=lambda way: (len(way), way)) if len(ways) > 1 else ways[0]
+            total[end] = totals[equal[ways.index(cuts[end])]]
     return cuts[n]
 
 

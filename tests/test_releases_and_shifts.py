@@ -40,6 +40,13 @@ def test_cuts_are_the_best_of_all(seed):
     assert level_shifts.best_cuts(values, 2, penalty) == plain_best(values, 2, penalty)
 
 
+def test_cuts_do_not_depend_on_how_many_ends_are_priced_at_once(monkeypatch):
+    values = np.random.default_rng(3).normal(size=200) + np.repeat([0.0, 2.0, 0.5, 3.0], 50)
+    cuts = level_shifts.best_cuts(values)
+    monkeypatch.setattr(level_shifts, "ENDS", 7)
+    assert len(cuts) == 2 and level_shifts.best_cuts(values) == cuts
+
+
 def test_stored_series_fall_into_whole_segments(spark, sf0001):
     residuals = climate.seasonal_baseline_series(spark, sf0001).where("log_resid is not null").groupBy("fcode").count().collect()
     found = {}
