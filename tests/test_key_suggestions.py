@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pandas as pd
 import pytest
 
 from panelskill.plans import key_suggestions
@@ -22,7 +23,17 @@ def pieces(name):
     return {edged[k:k + 3] for k in range(len(edged) - 2)}
 
 
-def test_no_better_candidate_is_missed(spark):
+def test_names_that_share_pieces_with_many_keys_give_one_row_each():
+    names = pd.DataFrame({"source": "s", "name": [f"AN_GIANG_{k}" for k in range(5)] + ["ZZZ"]})
+    found = key_suggestions.best_of_block(names, pd.DataFrame({"key": [f"AN_GIANG_{k}" for k in range(900, 2, -1)]}))
+    assert found["name"].tolist() == [f"AN_GIANG_{k}" for k in range(5)]
+    assert found["suggestion"].tolist()[3:] == ["AN_GIANG_3", "AN_GIANG_4"] and (found["minus"][3:] == -1).all()
+
+
+@pytest.mark.parametrize("at_once", [(8192, 2048), (20, 7)])
+def test_no_better_candidate_is_missed(spark, monkeypatch, at_once):
+    monkeypatch.setattr(key_suggestions, "NAMES_AT_ONCE", at_once[0])
+    monkeypatch.setattr(key_suggestions, "KEYS_AT_ONCE", at_once[1])
     rng = random.Random(4)
     words = ["AN", "GIANG", "CHAU", "THANH", "PHU", "TAN", "LONG", "XUYEN", "HOA"]
     invented = ["_".join(rng.choices(words, k=rng.randint(1, 4))) + rng.choice(["", "X", "_Q"]) for _ in range(260)]
