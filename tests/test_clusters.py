@@ -68,3 +68,14 @@ def test_eight_different_series_get_a_cluster_each(spark):
     found = clusters.k_means(clusters.incidence_shapes(history), "shape")
     assert found.select("cluster").distinct().count() == 8
     assert found.where("distance > 1e-6").count() == 0
+
+
+def test_one_pass_moves_the_centres_of_all_starts_and_the_best_start_wins(spark, monkeypatch):
+    points = spark.createDataFrame([([x, y], 1.0) for x in (0.0, 1.0) for y in (0.0, 10.0)], "point array<double>, weight double")
+    passes, sums_about = [], clusters._sums_about
+    monkeypatch.setattr(clusters, "_sums_about", lambda centres: passes.append(len(centres)) or sums_about(centres))
+    # The first start stays between the near points of each side, the second splits them the short way, the third never uses one centre.
+    starts = np.array([[[0.0, 5.0], [1.0, 5.0]], [[0.4, 1.0], [0.4, 9.0]], [[0.0, 5.0], [99.0, 99.0]]])
+    packed = points.mapInPandas(clusters._packed, "points binary, weights binary")
+    assert clusters.best_centres(packed, starts).tolist() == [[0.5, 0.0], [0.5, 10.0]]
+    assert passes[0] == 3 and len(passes) == 2
