@@ -3,18 +3,18 @@
 Both jobs compare a forecast only with what the panel held before it was
 issued.  Such knowledge is a sum over earlier years of the same calendar
 month, so each question is put among the panel's rows, in a window that holds
-one calendar month of one district.
+one district or one calendar month of it.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelskill.functions import pearson
-from panelskill.operators.seasonal import fit_cells
+from panelskill.operators.seasonal import fit_phases
 from panelskill.operators.series import DEFAULT_START, PERIOD
 from panelskill.operators.skill import HORIZON_3M, OBS, PRED, horizon_rows
 from panelskill.sources import tables
@@ -68,20 +68,22 @@ def outbreak_warning_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def seasonal_baselines(panel: DataFrame, targets: DataFrame, start: str = DEFAULT_START) -> DataFrame:
     """``baseline`` for every (fcode, pred_date): a seasonal Poisson fit to the months before the issue month.
 
-    Every target asks each calendar month for its rows and cases up to the
-    last year that was known; the twelve answers are all its fit needs.
+    All it needs is the rows and cases of each calendar month up to then: running
+    sums over the months of a district, which are as many as the calendar has.
     """
-    issued = F.add_months("pred_date", -ISSUED_MONTHS_BEFORE)
-    asked = targets.select("fcode", "pred_date", issued.alias("issued"), F.explode(F.sequence(F.lit(1), F.lit(PERIOD))).alias("month"))
-    last_year = F.year("issued") - F.when(F.col("month") >= F.month("issued"), 1).otherwise(0)
-    asked = asked.select("fcode", "month", last_year.alias("year"), F.lit(None).cast("double").alias("cases"), "pred_date")
     known = _known_cases(panel).where(F.col("date") >= F.lit(start).cast("date"))
-    rows = known.select("fcode", "month", "year", "cases", F.lit(None).cast("date").alias("pred_date")).unionByName(asked)
-    until = Window.partitionBy("fcode", "month").orderBy("year").rangeBetween(Window.unboundedPreceding, 0)
-    sums = rows.withColumns({"n": F.count("cases").over(until).cast("double"), "s": F.sum("cases").over(until)})
-    cells = sums.where("pred_date IS NOT NULL AND n > 0").select(
-        "fcode", "pred_date", (F.col("month") % PERIOD).alias("phase"), "n", "s")
-    fits = fit_cells(cells, ["fcode", "pred_date"]).where("status = 'ok'")
+    at = (F.col("year") * PERIOD + F.col("month")).alias("at")
+    months = known.groupBy("fcode", at).agg(F.count("cases").cast("double").alias("n"), F.sum("cases").alias("s"))
+    issued = F.add_months("pred_date", -ISSUED_MONTHS_BEFORE)
+    asked = targets.select("fcode", (F.year(issued) * PERIOD + F.month(issued)).alias("at"), "pred_date")
+    before = Window.partitionBy("fcode").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+
+    def by_phase(name: str) -> Column:
+        of_phase = (F.when(F.col("at") % PERIOD == phase, F.col(name)) for phase in range(PERIOD))
+        return F.array(*[F.coalesce(F.sum(value).over(before), F.lit(0.0)) for value in of_phase])
+
+    sums = months.unionByName(asked, allowMissingColumns=True).select("fcode", "pred_date", by_phase("n").alias("n"), by_phase("s").alias("s"))
+    fits = fit_phases(sums.where("pred_date IS NOT NULL"), "n", "s").where("status = 'ok'")
     turn = F.lit(2 * math.pi / PERIOD) * F.month("pred_date")
     log_mean = F.col("intercept") + F.col("b_sin") * F.sin(turn) + F.col("b_cos") * F.cos(turn)
     return fits.select("fcode", "pred_date", F.exp(log_mean).alias("baseline"))

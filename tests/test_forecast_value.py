@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from panelskill.plans import forecast_value
 from panelskill.sources import tables
@@ -43,3 +44,15 @@ def test_baselines_equal_a_fit_per_target_and_ignore_later_months(spark, sf0001)
         assert math.isclose(found[fcode, pred_date], want, rel_tol=1e-6), (fcode, pred_date)
         checked += 1
     assert checked > 20
+
+
+def test_a_target_is_one_row_from_its_months_to_its_fit(spark, monkeypatch):
+    months = spark.range(120).selectExpr("'A' AS fcode", "add_months(date'2010-01-01', cast(id AS int)) AS date", "cast(id % 7 AS double) AS obs_dengue_cases")
+    targets = months.select("fcode", F.add_months("date", 24).alias("pred_date")).where("pred_date < '2016-01-01'")
+    fitted, fit = [], forecast_value.fit_phases
+    monkeypatch.setattr(forecast_value, "fit_phases", lambda rows, *columns: fitted.append(rows) or fit(rows, *columns))
+    baselines = forecast_value.seasonal_baselines(months.union(months), targets)
+    assert baselines.count() == fitted[0].count() == targets.count() == 48
+    first = fitted[0].where("pred_date = '2012-01-01'").first()
+    # Every month twice, up to September 2011; phase 0 is December.
+    assert first["n"] == [2.0] + [4.0] * 9 + [2.0] * 2 and first["s"][0] == 2 * (11 % 7)
