@@ -55,6 +55,22 @@ def test_a_planted_lag_is_found():
         assert (found["deviance"] <= found["deviance_without"] + 1e-6).all()
 
 
+def test_districts_are_fitted_side_by_side_with_the_results_of_single_ones(monkeypatch):
+    rng = np.random.default_rng(5)
+    series = []
+    for k, months in enumerate((300, 40, 5, 9, 120)):  # the third is too short for any lag, the fourth for a fit
+        angle = 2 * np.pi * np.arange(months) / 12
+        series.append(pd.DataFrame({"fcode": f"D{k}", "t": np.arange(months), "obs_dengue_cases": rng.poisson(3, months).astype(float),
+                                    "climate_scale": rng.normal(size=months), "sin12": np.sin(angle), "cos12": np.cos(angle)}))
+    single = pd.concat([climate_lags._scan(rows) for rows in series], ignore_index=True)
+    assert single.groupby("fcode")["beta"].count().tolist() == [7, 7, 0, 0, 7]
+    fits, calls = climate_lags.poisson_fits, []
+    monkeypatch.setattr(climate_lags, "poisson_fits", lambda *args: calls.append(1) or fits(*args))
+    together = pd.concat(climate_lags._scan_sorted([pd.concat(series)]), ignore_index=True)
+    assert len(calls) == 2
+    pd.testing.assert_frame_equal(together, single)
+
+
 def test_every_forecast_district_has_all_lags(spark, odd):
     rows = climate_lags.climate_lag_scan(spark, odd).toPandas()
     panel, districts = climate._inputs(spark, odd)
