@@ -59,7 +59,9 @@ def forecast_rows_with_skill_table(forecasts: DataFrame, skill: DataFrame) -> Da
 
     A plain left join on the district: the skill table has one row per
     district, and adaptive execution splits the hot district's rows across
-    tasks (skew join) or broadcasts the skill table when it is small.
+    tasks (skew join) or broadcasts the skill table when it is small.  It can
+    only split them if ``skill`` is a stored table: scores computed in the same
+    plan are summed up in the join's own tasks, which need whole districts.
     """
     scores = skill.select("fcode", "cor_obs_pred", "unlagged_better")
     return forecasts.join(scores, "fcode", "left").select(
@@ -69,8 +71,7 @@ def forecast_rows_with_skill_table(forecasts: DataFrame, skill: DataFrame) -> Da
 
 def forecast_rows_with_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every forecast row, any horizon, with its district's 3-month skill and lag flag."""
-    forecasts = load_forecasts(spark, data_dir)
-    return forecast_rows_with_skill_table(forecasts, district_skill_table(forecasts))
+    return forecast_rows_with_skill_table(load_forecasts(spark, data_dir), stored_skill(spark, data_dir))
 
 
 def rank_skill(skill: DataFrame) -> DataFrame:

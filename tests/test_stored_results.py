@@ -65,3 +65,26 @@ def test_a_district_without_panel_rows_gets_a_status(spark, sf0001):
     fits = latent.fit_districts(rows.unionByName(earlier), districts)
     status = {row["fcode"]: row["status"] for row in fits.where("kind = 'criteria'").collect()}
     assert len(status) == 3 and status["NOWHERE"] == status["EARLIER"] == "no_data"
+
+
+def test_rows_of_a_large_district_get_their_skill_in_several_tasks(spark, tmp_path):
+    rows = spark.range(60000, numPartitions=8).select(
+        F.concat(F.lit("f"), F.col("id").cast("string")).alias("source_file"), F.lit("3 months").alias("Forecast_horizon"),
+        F.when(F.col("id") % 2 == 0, "LARGE").otherwise(F.concat(F.lit("D"), (F.col("id") % 500).cast("string"))).alias("fcode"),
+        F.expr("date'2020-01-01' + cast(id % 900 AS int)").alias("pred_date"),
+        F.rand(1).alias("pred_cases"), F.rand(2).alias("obs_dengue_cases"))
+    rows.write.parquet(tables.table_path(str(tmp_path), tables.FORECASTS))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        skill.forecast_rows_with_skill(spark, str(tmp_path)).write.parquet(str(tmp_path / "written"))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    # Each task writes a file.
+    large = spark.read.parquet(str(tmp_path / "written")).where("fcode = 'LARGE' AND cor_obs_pred IS NOT NULL")
+    sizes = [row["count"] for row in large.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 30000 and max(sizes) < 15000
